@@ -35,15 +35,6 @@ MEMBER_KEY = ["member_id"]
 # Default point in time for members_as_of.
 AS_OF_DEFAULT = _dt.datetime(2024, 2, 20, 0, 0, 0)
 
-# Reference SQL: version hash of every extract row.
-HASH_KEY_MEMBER_VERSIONS_SQL = """
-SELECT extract_no, member_id, updated_at,
-       md5(coalesce(CAST(member_id AS VARCHAR), '') || '|' ||
-           coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), '')) AS version_hash
-FROM member_extracts
-"""
-
-
 def extract_rows(extracts: DataFrame, extract_no: int) -> DataFrame:
     """The source of one snapshot run: one extract without its bookkeeping columns."""
     return extracts.filter(F.col("extract_no") == F.lit(extract_no)).drop(*EXTRACT_COLUMNS)

@@ -38,33 +38,6 @@ FEE_GROUP = ["account_code", "currency", "ship_day"]
 # Statuses after which a shipment line is finished.
 FINISHED_STATUSES = ["delivered", "returned", "lost"]
 
-# Reference SQL for the current lines of every key, used to test current_lines.
-CURRENT_LINES_SQL = """
-SELECT s.* FROM shipment_batches s
-JOIN (SELECT shipment_id, line_no, max(batch_id) AS batch_id
-      FROM shipment_batches
-      WHERE shipment_id IS NOT NULL AND line_no IS NOT NULL
-      GROUP BY shipment_id, line_no) m
-  ON s.shipment_id = m.shipment_id AND s.line_no = m.line_no AND s.batch_id = m.batch_id
-"""
-
-# Reference SQL: the table after every batch is applied by delete-then-insert.
-SHIPMENTS_CURRENT_SQL = CURRENT_LINES_SQL + """
-UNION ALL
-SELECT * FROM shipment_batches WHERE shipment_id IS NULL OR line_no IS NULL
-"""
-
-# Reference SQL: fees of current lines per account, currency and day.
-ACCOUNT_DAILY_FEES_SQL = """
-WITH cur AS (SELECT DISTINCT * FROM (""" + CURRENT_LINES_SQL + """) c)
-SELECT account_code, currency, CAST(updated_at AS DATE) AS ship_day,
-       CAST(count(DISTINCT (shipment_id, line_no)) AS BIGINT) AS lines,
-       CAST(sum(fee) AS DECIMAL(22,2)) AS total_fee
-FROM cur WHERE account_code IS NOT NULL
-GROUP BY account_code, currency, CAST(updated_at AS DATE)
-"""
-
-
 # ---------------------------------------------------------------- models
 def current_lines(batches: DataFrame) -> DataFrame:
     """Rows of the greatest batch of every non-NULL line key.
