@@ -101,14 +101,12 @@ MEMBER_HISTORY_CHECK_COLS_SQL = check_history_sql(
 MEMBER_HISTORY_CHECK_ALL_SQL = check_history_sql(
     "SELECT * FROM member_extracts", "extract_no", "extracted_at", ["member_id"], MEMBER_COLUMNS,
     MEMBER_COLUMNS)
-# History of members after the first two extracts.
-MEMBER_HISTORY_TWO_RUNS_SQL = timestamp_history_sql(
-    "SELECT * FROM member_extracts WHERE extract_no <= 2", "extract_no", ["member_id"], MEMBER_COLUMNS,
-    "updated_at")
-# History opened from extract 1.
-MEMBER_HISTORY_INIT_SQL = timestamp_history_sql(
-    "SELECT * FROM member_extracts WHERE extract_no = 1", "extract_no", ["member_id"], MEMBER_COLUMNS,
-    "updated_at")
+# History opened from extract 1: one open version per distinct row.
+MEMBER_HISTORY_INIT_SQL = f"""
+SELECT {_MEMBER_LIST}, {_hash(["CAST(member_id AS VARCHAR)", _ts_text("updated_at")])} AS scd_id,
+       updated_at AS scd_updated_at, updated_at AS scd_valid_from, CAST(NULL AS TIMESTAMP) AS scd_valid_to
+FROM (SELECT DISTINCT {_MEMBER_LIST} FROM member_extracts WHERE extract_no = 1) s
+"""
 
 # The extract-1 history with versions closed by the extract-2 change set.
 MEMBER_HISTORY_CLOSED_SQL = f"""
@@ -125,15 +123,24 @@ FROM h
 MEMBER_CHANGES_SQL = f"""
 WITH h AS ({MEMBER_HISTORY_INIT_SQL}),
 s2 AS (SELECT DISTINCT {_MEMBER_LIST} FROM member_extracts WHERE extract_no = 2),
-j AS (SELECT s2.*, h.scd_id AS __open_id, h.scd_valid_from AS __open_from, h.member_id IS NOT NULL AS __has
-      FROM s2 LEFT JOIN h ON s2.member_id = h.member_id AND h.scd_valid_to IS NULL)
+o AS (SELECT member_id, scd_id, scd_valid_from FROM h WHERE scd_valid_to IS NULL AND member_id IS NOT NULL)
 SELECT 'insert' AS change_type, {_MEMBER_LIST},
        {_hash(["CAST(member_id AS VARCHAR)", _ts_text("updated_at")])} AS scd_id,
        updated_at AS scd_updated_at, updated_at AS scd_valid_from, CAST(NULL AS TIMESTAMP) AS scd_valid_to
-FROM j WHERE member_id IS NULL OR NOT __has OR __open_from < updated_at
+FROM s2
+WHERE member_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM o WHERE o.member_id = s2.member_id)
+   OR EXISTS (SELECT 1 FROM o WHERE o.member_id = s2.member_id AND o.scd_valid_from < s2.updated_at)
+UNION ALL
+SELECT 'update', {", ".join("s2." + c for c in MEMBER_COLUMNS)}, o.scd_id, s2.updated_at, s2.updated_at, s2.updated_at
+FROM s2 JOIN o ON o.member_id = s2.member_id AND o.scd_valid_from < s2.updated_at
+"""
+
+# History after the first two extracts: the closed history plus the inserts.
+MEMBER_HISTORY_TWO_RUNS_SQL = f"""
+SELECT * FROM ({MEMBER_HISTORY_CLOSED_SQL}) c
 UNION ALL
-SELECT 'update', {_MEMBER_LIST}, __open_id, updated_at, updated_at, updated_at
-FROM j WHERE member_id IS NOT NULL AND __has AND __open_from < updated_at
+SELECT * EXCLUDE (change_type) FROM ({MEMBER_CHANGES_SQL}) x WHERE change_type = 'insert'
 """
 
 # Versions valid at 2024-02-20 00:00.

@@ -29,7 +29,7 @@ import datetime as _dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -172,7 +172,14 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFra
     start = strategy.valid_from(source)
     vtype = strategy.valid_from_type(source)
     is_new = F.col(f"{prefix}present").isNull()
-    changed = F.col(f"{prefix}present") & strategy.changed(source, prefix)
+    changed = F.coalesce(F.col(f"{prefix}present") & strategy.changed(source, prefix), F.lit(False))
+    # A history written from duplicate keys may hold several open versions of
+    # one key: each changed one is closed, and the new version is opened once.
+    # The window runs inside the join's key partitioning, so it adds no shuffle.
+    by_key = Window.partitionBy(*keys)
+    first = F.row_number().over(by_key.orderBy(F.col(f"{prefix}scd_id"))) == 1
+    any_changed = F.max(changed.cast("int")).over(by_key) == 1
+    joined = joined.select("*", changed.alias("__changed"), (is_new | (first & any_changed)).alias("__opens"))
     src_values = [F.col(c) for c in src_cols]
     types = [source.schema[k].dataType for k in keys] + [vtype]
     new_id = hash_key(*[F.col(k) for k in keys], start, types=types)
@@ -183,8 +190,9 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFra
                       F.col(f"{prefix}scd_id").alias("scd_id"),
                       start.alias("scd_updated_at"), start.alias("scd_valid_from"),
                       start.cast(vtype).alias("scd_valid_to"))
-    keyed = (joined.filter(is_new | changed)
-             .select(F.explode(F.when(changed, F.array(insert, update)).otherwise(F.array(insert))).alias("_c"))
+    keyed = (joined.filter(F.col("__opens") | F.col("__changed"))
+             .select(F.explode(F.filter(F.array(F.when(F.col("__opens"), insert), F.when(F.col("__changed"), update)),
+                                        lambda c: c.isNotNull())).alias("_c"))
              .select("_c.*"))
     null_keys = source.filter(key_is_null(keys)).dropDuplicates()
     null_changes = null_keys.select(F.lit("insert").alias(CHANGE_TYPE), *src_values,
@@ -193,21 +201,18 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFra
 
 
 def snapshot_close(history: DataFrame, changes: DataFrame, keys: list[str] | str) -> DataFrame:
-    """Set the end of every open version named by an ``update`` row.
+    """Set the end of every open version named by an ``update`` row (match on ``scd_id``).
 
-    The match is on ``scd_id``; the join runs on the key, which the change set
-    holds once per key, so it reuses the partitioning of the change join.
-    Closed versions and NULL-key versions pass through untouched.
+    Closed versions and NULL-key versions pass through untouched; only open
+    versions meet the (much smaller) update rows.
     """
     keys = _keys(keys)
-    updates = changes.filter(F.col(CHANGE_TYPE) == "update").select(
-        *[F.col(k) for k in keys], F.col("scd_id").alias("_u_id"), F.col("scd_valid_to").alias("_u_to"))
+    updates = (changes.filter(F.col(CHANGE_TYPE) == "update")
+               .groupBy(F.col("scd_id").alias("_u_id")).agg(F.min("scd_valid_to").alias("_u_to")))
     is_open = F.col("scd_valid_to").isNull() & ~key_is_null(keys)
-    open_versions = history.filter(is_open).join(updates, keys, "left")
+    open_versions = history.filter(is_open).join(updates, F.col("scd_id") == F.col("_u_id"), "left")
     closed_now = open_versions.withColumn(
-        "scd_valid_to",
-        F.when(F.col("_u_id") == F.col("scd_id"), F.col("_u_to")).otherwise(F.col("scd_valid_to")),
-    ).drop("_u_id", "_u_to").select(*history.columns)
+        "scd_valid_to", F.coalesce(F.col("scd_valid_to"), F.col("_u_to"))).select(*history.columns)
     return history.filter(~is_open).unionByName(closed_now)
 
 
@@ -246,14 +251,74 @@ def evolve_history(history: DataFrame, source: DataFrame) -> tuple[DataFrame, Da
     return hist, src
 
 
+def snapshot_first_run(source: DataFrame, strategy) -> DataFrame:
+    """The first run of a history: like :func:`snapshot_init`, but two different
+    rows for one non-NULL key fail the run, as in every later run."""
+    keys = strategy.keys
+    src = one_row_per_key(source, keys).select(*source.columns).unionByName(
+        source.filter(key_is_null(keys)).dropDuplicates())
+    start = strategy.valid_from(source)
+    end = F.lit(None).cast(strategy.valid_from_type(source))
+    return src.select(*[F.col(c) for c in src.columns], *_version_columns(source, strategy, start, end))
+
+
+def snapshot_merge(history: DataFrame, source: DataFrame, strategy) -> DataFrame:
+    """One later run in a single pass: close changed versions, then add new ones.
+
+    Equivalent to ``snapshot_insert(snapshot_close(h, c), c)`` with
+    ``c = snapshot_changes(h, source)``, but the open versions meet the source
+    in one full outer join on the key, which closes and opens versions in the
+    same step; closed and NULL-key versions are never shuffled.
+    """
+    keys = strategy.keys
+    hist_cols = history.columns
+    src_cols = source.columns
+    prefix = "_open_"
+    is_open = F.col("scd_valid_to").isNull() & ~key_is_null(keys)
+    open_versions = history.filter(is_open).select(
+        *[F.col(k) for k in keys], *[F.col(c).alias(prefix + c) for c in hist_cols],
+        F.lit(True).alias("__open"))
+    per_key = one_row_per_key(source, keys).select("*", F.lit(True).alias("__src"))
+    joined = per_key.join(open_versions, keys, "full")
+    start = strategy.valid_from(source)
+    vtype = strategy.valid_from_type(source)
+    has_open = F.coalesce(F.col("__open"), F.lit(False))
+    has_src = F.coalesce(F.col("__src"), F.lit(False))
+    changed = has_open & has_src & F.coalesce(strategy.changed(source, prefix), F.lit(False))
+    by_key = Window.partitionBy(*keys)
+    first = F.row_number().over(by_key.orderBy(F.col(prefix + "scd_id"))) == 1
+    any_changed = F.max(changed.cast("int")).over(by_key) == 1
+    opens = has_src & (~has_open | (first & any_changed))
+    joined = joined.select("*", has_open.alias("__has_open"), changed.alias("__changed"),
+                           opens.alias("__opens"))
+    has_open, changed, opens = F.col("__has_open"), F.col("__changed"), F.col("__opens")
+    types = [source.schema[k].dataType for k in keys] + [vtype]
+    new_version = F.struct(
+        *[(F.col(c) if c in src_cols else F.lit(None).cast(history.schema[c].dataType)).alias(c)
+          for c in hist_cols if c not in SCD_COLUMNS],
+        hash_key(*[F.col(k) for k in keys], start, types=types).alias("scd_id"),
+        start.alias("scd_updated_at"), start.alias("scd_valid_from"),
+        F.lit(None).cast(vtype).alias("scd_valid_to"))
+    old_version = F.struct(
+        *[F.col(prefix + c).alias(c) for c in hist_cols if c != "scd_valid_to"],
+        F.when(changed, start.cast(vtype)).otherwise(F.col(prefix + "scd_valid_to")).alias("scd_valid_to"))
+    rows = F.array(F.when(has_open, old_version), F.when(opens, new_version))
+    merged = (joined.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_r"))
+              .select(*[F.col(f"_r.{c}").alias(c) for c in hist_cols]))
+    null_keys = source.filter(key_is_null(keys)).dropDuplicates()
+    new_null = null_keys.select(
+        *[(F.col(c) if c in src_cols else F.lit(None).cast(history.schema[c].dataType)).alias(c)
+          for c in hist_cols if c not in SCD_COLUMNS],
+        *_version_columns(null_keys, strategy, start, F.lit(None).cast(vtype)))
+    return history.filter(~is_open).unionByName(merged).unionByName(new_null)
+
+
 def snapshot_step(history: DataFrame | None, source: DataFrame, strategy) -> DataFrame:
-    """One snapshot run: create on the first run, else evolve, close, then insert."""
+    """One snapshot run: create on the first run, else evolve the layout and merge."""
     if history is None:
-        return snapshot_init(source, strategy)
+        return snapshot_first_run(source, strategy)
     hist, src = evolve_history(history, source)
-    changes = snapshot_changes(hist, src, strategy)
-    closed = snapshot_close(hist, changes, strategy.keys)
-    return snapshot_insert(closed, changes)
+    return snapshot_merge(hist, src, strategy)
 
 
 def history_schema(source_schema: StructType, valid_type) -> StructType:
@@ -273,6 +338,7 @@ def as_of(history: DataFrame, at: _dt.datetime | Column) -> DataFrame:
 
 __all__ = [
     "SCD_COLUMNS", "CHANGE_TYPE", "TimestampStrategy", "CheckStrategy", "snapshot_init",
-    "snapshot_changes", "snapshot_close", "snapshot_insert", "snapshot_step", "evolve_history",
+    "snapshot_changes", "snapshot_close", "snapshot_insert", "snapshot_step", "snapshot_merge",
+    "snapshot_first_run", "evolve_history",
     "one_row_per_key", "key_is_null", "as_of", "history_schema",
 ]
