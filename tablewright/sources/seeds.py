@@ -96,7 +96,7 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
 
     A column is ``bigint`` when every non-NULL value is a plain integer without
     leading zeros (codes like ``00123`` stay text), ``double`` when every value
-    is a number, ``date`` when every value is ``yyyy-MM-dd``, else ``string``.
+    is a decimal number without leading zeros, ``date`` when every value is ``yyyy-MM-dd``, else ``string``.
     An all-NULL column is ``string``.
     """
     aggs = []
@@ -105,7 +105,8 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
         aggs += [
             F.count(t).alias(f"n{i}"),
             F.count_if(t.rlike(r"^-?(0|[1-9][0-9]{0,17})$")).alias(f"i{i}"),
-            F.count_if(t.try_cast("double").isNotNull() & t.rlike(r"^[-+]?[0-9.]+([eE][-+]?[0-9]+)?$")).alias(f"d{i}"),
+            F.count_if(t.try_cast("double").isNotNull()
+                       & t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$")).alias(f"d{i}"),
             F.count_if(F.try_to_timestamp(t, F.lit(DATE_FORMAT)).isNotNull()).alias(f"t{i}"),
         ]
     row = records.agg(*aggs).first()
