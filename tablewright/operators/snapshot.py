@@ -129,21 +129,20 @@ def snapshot_init(source: DataFrame, strategy) -> DataFrame:
 
 
 def one_row_per_key(source: DataFrame, keys: list[str]) -> DataFrame:
-    """Reduce non-NULL-key source rows to one row per key.
+    """Non-NULL-key source rows with exact copies collapsed, one row per key.
 
-    Exact copies collapse; two different rows for one key raise an error when
-    the plan runs. ``min`` and ``max`` of the whole row are partial aggregates,
-    so a hot key is combined map-side before the shuffle.
+    Copies collapse in a hash aggregate that combines map-side, so a hot key
+    with many copies shrinks before any shuffle. Two different rows left for
+    one key fail the run: a count over a key-partitioned window raises, and
+    that partitioning is the one the following join on the key reuses.
     """
-    row = F.struct(*[F.col(c) for c in source.columns])
-    reduced = (source.filter(~key_is_null(keys))
-               .groupBy(*keys)
-               .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi")))
+    distinct = source.filter(~key_is_null(keys)).dropDuplicates()
     message = F.concat(F.lit("snapshot source has different rows for one key: "),
                        F.to_json(F.struct(*[F.col(k) for k in keys])))
-    checked = reduced.select(
-        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.raise_error(message)).alias("_row"))
-    return checked.select("_row.*")
+    rows_per_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    checked = distinct.select(
+        "*", F.when(rows_per_key > 1, F.raise_error(message)).otherwise(F.lit(True)).alias("__src"))
+    return checked
 
 
 def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFrame:
@@ -168,18 +167,13 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFra
         if k in compared:
             open_versions = open_versions.withColumn(f"{prefix}{k}", F.col(k))
     per_key = one_row_per_key(source, keys)
-    joined = per_key.join(open_versions, keys, "left")
+    joined = per_key.join(_flag_first_open(open_versions, keys, prefix), keys, "left")
     start = strategy.valid_from(source)
     vtype = strategy.valid_from_type(source)
     is_new = F.col(f"{prefix}present").isNull()
     changed = F.coalesce(F.col(f"{prefix}present") & strategy.changed(source, prefix), F.lit(False))
-    # A history written from duplicate keys may hold several open versions of
-    # one key: each changed one is closed, and the new version is opened once.
-    # The window runs inside the join's key partitioning, so it adds no shuffle.
-    by_key = Window.partitionBy(*keys)
-    first = F.row_number().over(by_key.orderBy(F.col(f"{prefix}scd_id"))) == 1
-    any_changed = F.max(changed.cast("int")).over(by_key) == 1
-    joined = joined.select("*", changed.alias("__changed"), (is_new | (first & any_changed)).alias("__opens"))
+    opens = F.col("__src") & (is_new | (F.col("__first") & changed))
+    joined = joined.select("*", changed.alias("__changed"), opens.alias("__opens"))
     src_values = [F.col(c) for c in src_cols]
     types = [source.schema[k].dataType for k in keys] + [vtype]
     new_id = hash_key(*[F.col(k) for k in keys], start, types=types)
@@ -200,6 +194,18 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFra
     return keyed.unionByName(null_changes)
 
 
+def _flag_first_open(open_versions: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Mark each key's first open version (by id).
+
+    A history written from duplicate keys may hold several open versions of a
+    key; each changed one is closed, but a new version opens only once, from
+    the first. The window partitions by the key, which the join that follows
+    reuses, so it costs no extra shuffle.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.col(f"{prefix}scd_id"))
+    return open_versions.select("*", (F.row_number().over(order) == 1).alias("__first"))
+
+
 def snapshot_close(history: DataFrame, changes: DataFrame, keys: list[str] | str) -> DataFrame:
     """Set the end of every open version named by an ``update`` row (match on ``scd_id``).
 
@@ -255,7 +261,7 @@ def snapshot_first_run(source: DataFrame, strategy) -> DataFrame:
     """The first run of a history: like :func:`snapshot_init`, but two different
     rows for one non-NULL key fail the run, as in every later run."""
     keys = strategy.keys
-    src = one_row_per_key(source, keys).select(*source.columns).unionByName(
+    src = one_row_per_key(source, keys).filter(F.col("__src")).select(*source.columns).unionByName(
         source.filter(key_is_null(keys)).dropDuplicates())
     start = strategy.valid_from(source)
     end = F.lit(None).cast(strategy.valid_from_type(source))
@@ -278,17 +284,14 @@ def snapshot_merge(history: DataFrame, source: DataFrame, strategy) -> DataFrame
     open_versions = history.filter(is_open).select(
         *[F.col(k) for k in keys], *[F.col(c).alias(prefix + c) for c in hist_cols],
         F.lit(True).alias("__open"))
-    per_key = one_row_per_key(source, keys).select("*", F.lit(True).alias("__src"))
-    joined = per_key.join(open_versions, keys, "full")
+    per_key = one_row_per_key(source, keys)
+    joined = per_key.join(_flag_first_open(open_versions, keys, prefix), keys, "full")
     start = strategy.valid_from(source)
     vtype = strategy.valid_from_type(source)
     has_open = F.coalesce(F.col("__open"), F.lit(False))
     has_src = F.coalesce(F.col("__src"), F.lit(False))
     changed = has_open & has_src & F.coalesce(strategy.changed(source, prefix), F.lit(False))
-    by_key = Window.partitionBy(*keys)
-    first = F.row_number().over(by_key.orderBy(F.col(prefix + "scd_id"))) == 1
-    any_changed = F.max(changed.cast("int")).over(by_key) == 1
-    opens = has_src & (~has_open | (first & any_changed))
+    opens = has_src & (~has_open | (F.coalesce(F.col("__first"), F.lit(False)) & changed))
     joined = joined.select("*", has_open.alias("__has_open"), changed.alias("__changed"),
                            opens.alias("__opens"))
     has_open, changed, opens = F.col("__has_open"), F.col("__changed"), F.col("__opens")

@@ -48,6 +48,7 @@ class Warehouse:
     root: str
     database: str
     _made: set = field(default_factory=set, repr=False)
+    _schemas: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         self.root = self.root.rstrip("/")
@@ -105,6 +106,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         self._made.add(path)
         writer.parquet(path)
+        self._schemas[path] = df.schema
         return path
 
     def discard(self, path: str) -> None:
@@ -120,11 +122,12 @@ class Warehouse:
         and recreated."""
         q = self.qualified(name)
         kind = self.kind(name)
-        new_schema = self.spark.read.parquet(path).schema
+        new_schema = self._schemas.get(path) or self.spark.read.parquet(path).schema
         if kind == "table" and not partition_by:
-            current = self.read(name)
-            same = _same_columns(current.schema, new_schema)
-            if same and not self._partition_columns(name):
+            columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
+            same = [(c.name, c.dataType) for c in columns] == [
+                (f.name, f.dataType.simpleString()) for f in new_schema.fields]
+            if same and not any(c.isPartition for c in columns):
                 self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(f"{self.database}.{name}")
                 return
@@ -179,11 +182,3 @@ class Warehouse:
             self.spark.sql(f"DROP VIEW {self.qualified(name)}")
         elif kind == "table":
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-
-    def _partition_columns(self, name: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.database}.{name}")
-        return [c.name for c in cols if c.isPartition]
-
-
-def _same_columns(a: StructType, b: StructType) -> bool:
-    return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
