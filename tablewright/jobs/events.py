@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.common import events
 from tablewright.operators.snapshot import TimestampStrategy, snapshot_step
+from tablewright.plans.history import run_history
 from tablewright.plans.warehouse import Warehouse
 
 # Cutoffs of the three daily states, in order.
@@ -30,21 +31,20 @@ def latest_event_states(ev: DataFrame, cutoffs: list[_dt.datetime]) -> DataFrame
 
 def event_state_history_from(ev: DataFrame, wh: Warehouse | None = None,
                              cutoffs: list[_dt.datetime] = STATE_CUTOFFS) -> DataFrame:
-    """Feed the states through a timestamp snapshot keyed by ``user_id``."""
+    """Feed the states through a timestamp snapshot keyed by ``user_id``.
+
+    With a warehouse the history is stored and committed after every state;
+    without one the runs are chained lazily.
+    """
     states = latest_event_states(ev, cutoffs)
     strategy = TimestampStrategy(["user_id"], "ts")
+    if wh is not None:
+        return run_history(wh, "event_state_history", states, "state", lambda _k: strategy)
     history = None
     for i in range(1, len(cutoffs) + 1):
-        state = states.filter(F.col("state") == i).select("user_id", "ts")
-        history = snapshot_step(history, state, strategy)
-        if wh is not None:
-            wh.replace("event_state_history", history, f"b{i}")
-            history = wh.read("event_state_history")
+        history = snapshot_step(history, states.filter(F.col("state") == i).select("user_id", "ts"), strategy)
     return history
 
 
 def event_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_state_history_from(events(spark, data_dir), Warehouse.for_run(spark, "events"))
-
-
-

@@ -25,9 +25,9 @@ from tablewright.operators.snapshot import (
     snapshot_close,
     snapshot_init,
     snapshot_insert,
-    snapshot_step,
 )
-from tablewright.plans.runs import BATCH_TAG, batch_ids, last_batch
+from tablewright.plans.history import run_history
+from tablewright.plans.runs import batch_ids
 from tablewright.plans.warehouse import Warehouse
 
 MEMBER_HISTORY = "member_history"
@@ -61,25 +61,22 @@ class StopRequested(RuntimeError):
 
 def run_member_history(wh: Warehouse, extracts: DataFrame, kind: str = "timestamp",
                        stop_in_run: int | None = None, sources=None) -> DataFrame:
-    """One snapshot run per extract, ascending, written after every run.
+    """One snapshot run per extract, ascending, committed after every run.
 
-    The history's version tag records the last applied extract, so a restarted
-    call resumes after it; a run interrupted before its write changes nothing.
-    ``sources`` may supply the per-extract source frames (for drifting layouts).
+    The history records the last applied extract with its open versions, so a
+    restarted call resumes after it; a run interrupted before its commit changes
+    nothing. ``sources`` may supply the per-extract source frames (for drifting
+    layouts).
     """
-    done = last_batch(wh, MEMBER_HISTORY)
-    for k in batch_ids(extracts, "extract_no"):
-        if done is not None and k <= done:
-            continue
-        source = sources(k) if sources else extract_rows(extracts, k)
-        run_at = extract_time(extracts, k) if kind != "timestamp" else None
-        history = wh.read(MEMBER_HISTORY) if wh.kind(MEMBER_HISTORY) == "table" else None
-        new = snapshot_step(history, source, member_strategy(kind, run_at))
-        if stop_in_run == k:
-            wh.stage(MEMBER_HISTORY, new, f"{BATCH_TAG}{k}-interrupted")
-            raise StopRequested(f"stopped inside run {k}")
-        wh.replace(MEMBER_HISTORY, new, f"{BATCH_TAG}{k}")
-    return wh.read(MEMBER_HISTORY)
+    def strategy_for(k):
+        return member_strategy(kind, extract_time(extracts, k) if kind != "timestamp" else None)
+
+    def stop():
+        raise StopRequested(f"stopped inside run {stop_in_run}")
+
+    return run_history(wh, MEMBER_HISTORY, extracts, "extract_no", strategy_for,
+                       source_for=sources or (lambda k: extract_rows(extracts, k)),
+                       stop_in_run=stop_in_run, on_stop=stop)
 
 
 def member_history(spark: SparkSession, data_dir: str, kind: str = "timestamp") -> DataFrame:

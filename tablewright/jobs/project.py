@@ -77,7 +77,7 @@ def build_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     run_member_history(wh, member_extracts(spark, data_dir), "timestamp")
     nodes.append(("snapshot", "member_history"))
     counts = reduce(DataFrame.unionByName, [
-        wh.read(name).agg(F.count(F.lit(1)).alias("rows")).select(
+        wh.read(name).drop("scd_segment").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(i).alias("step"), F.lit(kind).alias("kind"), F.lit(name).alias("name"), "rows",
             F.lit(None).cast("boolean").alias("should_warn"), F.lit(None).cast("boolean").alias("should_error"))
         for i, (kind, name) in enumerate(nodes, start=1)])

@@ -26,7 +26,7 @@ from tablewright.operators.incremental import (
     update_where,
 )
 from tablewright.operators.quality import data_test_singular
-from tablewright.operators.snapshot import TimestampStrategy, key_is_null, snapshot_step
+from tablewright.operators.snapshot import TimestampStrategy, key_is_null
 from tablewright.plans.partitioned import create_partitioned, partitioned_upsert
 from tablewright.plans.runs import apply_batches, batch_ids, guarded_replace
 from tablewright.plans.warehouse import Warehouse
@@ -272,13 +272,12 @@ def snapshot_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Changes are detected by ``updated_at``; late rows (not newer than the open
     version) are ignored. The history is written after every run.
     """
+    from tablewright.plans.history import run_history
     wh = Warehouse.for_run(spark, "line_history")
     strategy = TimestampStrategy(LINE_KEY, "updated_at")
-
-    def step(history, batch, _bid):
-        return snapshot_step(history, batch, strategy)
-
-    return apply_batches(wh, "shipment_line_history", shipments(spark, data_dir), "batch_id", step)
+    src = shipments(spark, data_dir)
+    return run_history(wh, "shipment_line_history", src, "batch_id", lambda _k: strategy,
+                       source_for=lambda k: src.filter(F.col("batch_id") == F.lit(k)))
 
 
 # ------------------------------------------------------- one-batch examples

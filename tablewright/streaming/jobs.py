@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs.common import EXTRACT_COLUMNS, LINE_KEY
 from tablewright.jobs.members import MEMBER_HISTORY, member_strategy
 from tablewright.jobs.rate_cards import rate_cards
-from tablewright.operators.snapshot import snapshot_step
+from tablewright.plans.history import HistoryTable
 from tablewright.plans.warehouse import Warehouse
-from tablewright.streaming.loads import RUN_TAG, parquet_stream, stream_append, stream_seed_files
+from tablewright.streaming.loads import parquet_stream, stream_append, stream_seed_files
 from tablewright.streaming.loads import stream_snapshot, stream_upsert
 
 
@@ -40,12 +40,11 @@ def stream_snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
     strategy = member_strategy("timestamp")
 
     def run(w: Warehouse, rows: DataFrame, k: int) -> None:
-        history = w.read(MEMBER_HISTORY) if w.kind(MEMBER_HISTORY) == "table" else None
-        w.replace(MEMBER_HISTORY, snapshot_step(history, rows.drop(*EXTRACT_COLUMNS), strategy), f"{RUN_TAG}{k}")
+        HistoryTable(w, MEMBER_HISTORY).apply_run(rows.drop(*EXTRACT_COLUMNS), strategy, k)
 
     stream_snapshot(_stream_of(spark, data_dir, "member_extracts"), wh, MEMBER_HISTORY, "extract_no", run,
                     f"{wh.root}/_checkpoints/member_history")
-    return wh.read(MEMBER_HISTORY)
+    return HistoryTable(wh, MEMBER_HISTORY).read()
 
 
 def stream_load_rate_card_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,36 @@ def test_history_audit_finds_overlaps_and_gaps(spark):
     h = spark.createDataFrame(rows, "member_id int, scd_valid_from timestamp_ntz, scd_valid_to timestamp_ntz")
     got = {r.check_name: r.failures for r in history_audit(h).collect()}
     assert got == {"one_open_version": 1, "no_overlap": 2, "no_gap": 1}
+
+
+def _runs(spark):
+    return spark.createDataFrame(
+        [(1, r[0], r[1], r[2]) for r in RUN1] + [(2, r[0], r[1], r[2]) for r in RUN2]
+        + [(3, 1, "A3", D[3]), (3, 4, "d", D[2])],
+        "run int, id int, v string, updated_at timestamp_ntz")
+
+
+def test_history_table_appends_closed_versions_and_resumes(spark, wh):
+    from tablewright.plans.history import HistoryTable, run_history
+    strategy = TimestampStrategy("id", "updated_at")
+    src = _runs(spark)
+    expected = None
+    for k in (1, 2, 3):
+        expected = snapshot_step(expected, src.filter(F.col("run") == k).drop("run"), strategy)
+    want = sorted(map(tuple, expected.collect()), key=repr)
+
+    def stop():
+        raise RuntimeError("stopped before commit")
+
+    with pytest.raises(RuntimeError):
+        run_history(wh, "h", src, "run", lambda _k: strategy, stop_in_run=3, on_stop=stop)
+    table = HistoryTable(wh, "h")
+    assert table.last_run() == 2
+    closed_after_two = sorted(map(tuple, table.read().filter("scd_valid_to IS NOT NULL").collect()), key=repr)
+    got = run_history(wh, "h", src, "run", lambda _k: strategy)
+    assert sorted(map(tuple, got.collect()), key=repr) == want
+    assert run_history(wh, "h", src, "run", lambda _k: strategy).count() == len(want)
+    segments = {r[0] for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('h')}").collect()}
+    assert segments == {"scd_segment=open", "scd_segment=closed_000000002", "scd_segment=closed_000000003"}
+    closed_two = wh.read("h").filter("scd_segment = 'closed_000000002'").drop("scd_segment")
+    assert sorted(map(tuple, closed_two.collect()), key=repr) == closed_after_two
