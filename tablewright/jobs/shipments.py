@@ -149,22 +149,27 @@ def incremental_append_shipments(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def incremental_new_rows_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``shipments_feed``: each batch contributes only rows newer than anything loaded.
+    """``shipments_feed`` as an incremental model filtering on ``updated_at``.
 
-    Late rows are dropped for good. Re-running a batch appends nothing, since
-    the watermark only grows, so a restart is harmless.
+    Each run's model selects the batch's rows newer than anything already in
+    the table (the table's greatest ``updated_at``, read from Parquet footers)
+    and appends them; late rows are dropped for good. Re-running a batch appends
+    nothing, since the watermark only grows, so a restart is harmless.
     """
+    from tablewright.plans.runs import incremental_run
     wh = Warehouse.for_run(spark, "feed")
     source = shipments(spark, data_dir)
     name = "shipments_feed"
     for bid in batch_ids(source, "batch_id"):
         batch = source.filter(F.col("batch_id") == F.lit(bid))
-        if wh.kind(name) is None:
-            wh.replace(name, batch, f"b{bid}")
-            continue
-        watermark = wh.read(name).agg(F.max("updated_at")).first()[0]
-        newer = batch if watermark is None else batch.filter(F.col("updated_at") > F.lit(watermark))
-        wh.append(name, newer)
+
+        def newer_rows(current, batch=batch):
+            if current is None:
+                return batch
+            watermark = current.agg(F.max("updated_at")).first()[0]
+            return batch if watermark is None else batch.filter(F.col("updated_at") > F.lit(watermark))
+
+        incremental_run(wh, name, newer_rows, tag=f"b{bid}")
     return wh.read(name)
 
 
