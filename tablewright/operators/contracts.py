@@ -206,7 +206,9 @@ class Check(Constraint):
 
     def violations(self, df: DataFrame) -> DataFrame:
         cond = F.expr(self.expression) if isinstance(self.expression, str) else self.expression
-        return df.filter(~F.coalesce(cond, F.lit(True)))
+        # "= false" drops NULL (a check passes on NULL) and simplifies to a
+        # negated comparison that reaches the Parquet scan as a pushed filter.
+        return df.filter(cond == F.lit(False))
 
 
 @dataclass
