@@ -28,7 +28,7 @@ from tablewright.operators.incremental import (
 from tablewright.operators.quality import data_test_singular
 from tablewright.operators.snapshot import TimestampStrategy, key_is_null
 from tablewright.plans.partitioned import create_partitioned, partitioned_upsert
-from tablewright.plans.runs import apply_batches, batch_ids, guarded_replace
+from tablewright.plans.runs import apply_batches, batch_ids, guarded_replace, last_batch
 from tablewright.plans.warehouse import Warehouse
 from tablewright.sources.tables import read_source
 
@@ -209,17 +209,24 @@ def materialize_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFr
     return wh.read(ACCOUNT_DAILY_FEES)
 
 
-def incremental_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain ``account_daily_fees`` batch by batch, replacing only affected groups.
+def maintain_account_daily_fees(wh: Warehouse, source: DataFrame) -> DataFrame:
+    """Keep ``shipments_current`` and ``account_daily_fees`` up to date, batch by batch.
 
     A batch affects the groups its keys' old current rows sat in and the groups
     its new rows land in. Those groups are recomputed from the updated current
     lines; all other groups are kept as stored. A group whose lines all moved
-    away disappears.
+    away disappears. Both tables carry the batch in their version tags: a
+    restart resumes after the last batch both hold, and rebuilds the fees in
+    full if a stop fell between the two commits.
     """
-    wh = Warehouse.for_run(spark, "fees_incremental")
-    source = shipments(spark, data_dir)
+    lines_done = last_batch(wh, SHIPMENTS_CURRENT)
+    fees_done = last_batch(wh, ACCOUNT_DAILY_FEES)
+    if lines_done is not None and fees_done != lines_done:
+        wh.replace(ACCOUNT_DAILY_FEES, account_daily_fees(current_lines(wh.read(SHIPMENTS_CURRENT))),
+                   f"b{lines_done}")
     for bid in batch_ids(source, "batch_id"):
+        if lines_done is not None and bid <= lines_done:
+            continue
         batch = source.filter(F.col("batch_id") == F.lit(bid))
         if wh.kind(SHIPMENTS_CURRENT) is None:
             wh.replace(SHIPMENTS_CURRENT, batch, f"b{bid}")
@@ -232,6 +239,7 @@ def incremental_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFr
                     .filter(F.col("account_code").isNotNull())
                     .select("account_code", "currency", F.to_date("updated_at").alias("ship_day"))
                     .distinct())
+        affected = wh.spark.read.parquet(wh.stage(f"{ACCOUNT_DAILY_FEES}__affected", affected, f"b{bid}"))
         wh.replace(SHIPMENTS_CURRENT, incremental_upsert(before, batch, LINE_KEY), f"b{bid}")
         after = wh.read(SHIPMENTS_CURRENT)
         touched_lines = (after.filter(~key_is_null(LINE_KEY))
@@ -243,6 +251,12 @@ def incremental_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFr
     return wh.read(ACCOUNT_DAILY_FEES)
 
 
+def incremental_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``account_daily_fees`` maintained incrementally with unique key
+    (account, currency, day), replacing only the groups each batch affects."""
+    return maintain_account_daily_fees(Warehouse.for_run(spark, "fees_incremental"), shipments(spark, data_dir))
+
+
 def materialize_view_open_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ``shipments_current`` and the view ``open_shipments`` over it.
 

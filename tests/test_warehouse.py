@@ -84,3 +84,16 @@ def test_partitioned_upsert_moves_keys_and_drops_empty_partitions(spark, wh):
                                                           (4, "d", "d3")]
     parts = {r[0].split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {wh.qualified('t')}").collect()}
     assert parts == {"d1", "d3"}
+
+
+def test_daily_fees_resume_after_a_stop_between_the_two_tables(spark, wh, small_dir):
+    from tablewright.jobs import shipments as S
+    src = spark.read.parquet(f"{small_dir}/shipment_batches.parquet")
+    first = src.filter("batch_id <= 2")
+    S.maintain_account_daily_fees(wh, first)
+    # Simulate a stop after the lines of batch 3 were committed but before the fees.
+    nxt = src.filter("batch_id = 3")
+    wh.replace(S.SHIPMENTS_CURRENT, incremental_upsert(wh.read(S.SHIPMENTS_CURRENT), nxt, S.LINE_KEY), "b3")
+    got = S.maintain_account_daily_fees(wh, src)
+    want = S.account_daily_fees(S.current_lines(src))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
