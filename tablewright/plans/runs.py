@@ -67,10 +67,10 @@ def materialize_view(wh: Warehouse, name: str, sql: str, contract=None) -> DataF
     return wh.read(name)
 
 
-def _stage_batch(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+def _stage_batch(wh: Warehouse, name: str, batch: DataFrame) -> tuple[str, DataFrame]:
     """Compute a batch once and store it, so it can read its own target safely."""
     path = wh.stage(f"{name}__batch", batch, "staged")
-    return wh.spark.read.parquet(path)
+    return path, wh.spark.read.parquet(path)
 
 
 def incremental_run(wh: Warehouse, name: str, build: Callable[[DataFrame | None], DataFrame],
@@ -98,7 +98,9 @@ def incremental_run(wh: Warehouse, name: str, build: Callable[[DataFrame | None]
     if contract is not None:
         batch = apply_contract(batch, contract)
     if not key_columns(unique_key) and not constraints:
-        wh.append(name, _stage_batch(wh, name, batch))
+        path, staged = _stage_batch(wh, name, batch)
+        wh.append(name, staged)
+        wh.discard(path)
         return wh.location(name)
     merged = incremental_upsert(current, batch, unique_key)
     if constraints:

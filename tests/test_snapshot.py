@@ -157,3 +157,15 @@ def test_history_table_appends_closed_versions_and_resumes(spark, wh):
     assert segments == {"scd_segment=open", "scd_segment=closed_000000002", "scd_segment=closed_000000003"}
     closed_two = wh.read("h").filter("scd_segment = 'closed_000000002'").drop("scd_segment")
     assert sorted(map(tuple, closed_two.collect()), key=repr) == closed_after_two
+
+
+def test_history_table_widens_types(spark, wh):
+    from tablewright.plans.history import HistoryTable
+    strategy = TimestampStrategy("id", "updated_at")
+    table = HistoryTable(wh, "w")
+    table.apply_run(spark.createDataFrame([(1, 5, D[1])], "id int, n int, updated_at timestamp_ntz"), strategy, 1)
+    table.apply_run(spark.createDataFrame([(1, 2**40, D[2])], "id int, n bigint, updated_at timestamp_ntz"),
+                    strategy, 2)
+    got = sorted((r.n, r.scd_valid_to) for r in table.read().collect())
+    assert got == [(5, D[2]), (2**40, None)]
+    assert table.read().schema["n"].dataType.simpleString() == "bigint" and table.last_run() == 2
