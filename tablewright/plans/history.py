@@ -154,8 +154,11 @@ class HistoryTable:
         if not self.exists():
             self.create(snapshot_first_run(source, strategy), run)
             return
-        open_now = self.open_part()
         stored = self.wh.read(self.name).drop(SEGMENT).schema
+        missing = [c for c in SCD_COLUMNS if c not in stored.fieldNames()]
+        if missing or SEGMENT not in self.wh.read(self.name).columns:
+            raise ValueError(f"{self.name} is not a snapshot history: lacks {missing or [SEGMENT]}")
+        open_now = self.open_part()
         if widened_schema(stored, source.schema) != stored:
             self._rewrite_widened(source, strategy, run)
             return

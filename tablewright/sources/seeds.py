@@ -139,5 +139,31 @@ def parse_csv_inferred(files: DataFrame, name_col: str = "file_name", content_co
     return recs.select(*[typed_column(n, types[n]).alias(n) for n in names], "source_file", "record_no")
 
 
+def read_csv_files(spark, path: str, file_glob: str = "*.csv") -> DataFrame:
+    """CSV files of a folder as ``(file_name, content)`` rows, one per file.
+
+    Each file is read whole (a file is one split), so quoted line breaks never
+    straddle tasks; files are read in parallel.
+    """
+    files = (spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
+             .text(path, wholetext=True))
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
+
+
+def load_seed(wh, name: str, files, column_types: list[tuple[str, str | DataType]] | None = None) -> DataFrame:
+    """Load CSV seed files into table ``name``, replacing its earlier rows.
+
+    ``files`` is a folder of CSV files or a frame of ``(file_name, content)``.
+    With ``column_types`` the columns are typed as declared; without, types are
+    guessed from the values. A value that does not parse fails the load and the
+    previous table stays.
+    """
+    if isinstance(files, str):
+        files = read_csv_files(wh.spark, files)
+    rows = parse_csv_files(files, column_types) if column_types else parse_csv_inferred(files)
+    wh.replace(name, rows)
+    return wh.read(name)
+
+
 __all__ = ["parse_csv_files", "parse_csv_inferred", "csv_records", "infer_column_types", "typed_column",
-           "RECORD_PATTERN", "FIELD_PATTERN"]
+           "read_csv_files", "load_seed", "RECORD_PATTERN", "FIELD_PATTERN"]

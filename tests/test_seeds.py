@@ -70,3 +70,15 @@ def test_inferred_types(spark):
     types = {f.name: f.dataType.simpleString() for f in out.schema.fields}
     assert types["code"] == "string" and types["n"] == "bigint" and types["x"] == "double"
     assert types["d"] == "date" and types["s"] == "string"
+
+
+def test_load_seed_from_a_folder_of_csv_files(spark, wh, tmp_path):
+    from tablewright.sources.seeds import load_seed
+    for name, text in ODD_FILES:
+        (tmp_path / name).write_bytes(text.encode("utf-8"))
+    typed = load_seed(wh, "seed_typed", str(tmp_path), COLUMNS)
+    assert typed.count() == 6 and typed.schema["price"].dataType.simpleString() == "decimal(12,2)"
+    names = {r.name for r in typed.collect()}
+    assert "two\nlines" in names and 'say "hi"' in names
+    guessed = load_seed(wh, "seed_guessed", str(tmp_path))
+    assert guessed.schema["id"].dataType.simpleString() == "bigint"

@@ -169,3 +169,11 @@ def test_history_table_widens_types(spark, wh):
     got = sorted((r.n, r.scd_valid_to) for r in table.read().collect())
     assert got == [(5, D[2]), (2**40, None)]
     assert table.read().schema["n"].dataType.simpleString() == "bigint" and table.last_run() == 2
+
+
+def test_history_table_rejects_a_table_that_is_not_a_history(spark, wh):
+    from tablewright.plans.history import HistoryTable
+    wh.replace("plain", spark.createDataFrame([(1, D[1])], "id int, updated_at timestamp_ntz"))
+    with pytest.raises(ValueError, match="not a snapshot history"):
+        HistoryTable(wh, "plain").apply_run(
+            spark.createDataFrame([(1, D[2])], "id int, updated_at timestamp_ntz"), TimestampStrategy("id"), 2)
