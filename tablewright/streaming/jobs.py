@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.jobs.common import EXTRACT_COLUMNS, LINE_KEY
 from tablewright.jobs.members import MEMBER_HISTORY, member_strategy
@@ -10,7 +11,7 @@ from tablewright.jobs.rate_cards import rate_cards
 from tablewright.plans.history import HistoryTable
 from tablewright.plans.warehouse import Warehouse
 from tablewright.streaming.loads import parquet_stream, stream_append, stream_seed_files
-from tablewright.streaming.loads import stream_snapshot, stream_upsert
+from tablewright.streaming.loads import stream_snapshot, stream_upsert_partitioned
 
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,11 +28,17 @@ def stream_append_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``shipments_current`` fed by a stream, delete-then-insert per batch id."""
+    """``shipments_current`` fed by a stream, delete-then-insert per batch id.
+
+    The table is partitioned by update date, so a micro-batch rewrites only the
+    dates its rows land in or its keys leave; rows of one batch id act together
+    even when the stream splits them.
+    """
     wh = Warehouse.for_run(spark, "stream_current")
-    stream_upsert(_stream_of(spark, data_dir, "shipment_batches"), wh, "shipments_current", LINE_KEY,
-                  "batch_id", f"{wh.root}/_checkpoints/shipments_current")
-    return wh.read("shipments_current")
+    stream = _stream_of(spark, data_dir, "shipment_batches").withColumn("updated_date", F.to_date("updated_at"))
+    stream_upsert_partitioned(stream, wh, "shipments_current", LINE_KEY, "batch_id", "updated_date",
+                              f"{wh.root}/_checkpoints/shipments_current")
+    return wh.read("shipments_current").drop("updated_date")
 
 
 def stream_snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
