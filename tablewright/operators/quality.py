@@ -3,7 +3,7 @@
 A data test is a query whose rows are failures. :func:`data_test_verdict`
 reduces them to one row: ``failures`` (the ``fail_calc`` over the failing rows,
 after an optional ``limit``) and two flags comparing it with thresholds. Only
-that one row ever reaches the driver.
+that one row ever reaches Spark's driver.
 
 :func:`rows_missing` and :func:`diff_summary` compare two tables on a column
 list. With plain equality a row containing NULL matches nothing, not even its
