@@ -154,11 +154,11 @@ class HistoryTable:
         if not self.exists():
             self.create(snapshot_first_run(source, strategy), run)
             return
-        stored = self.wh.read(self.name).drop(SEGMENT).schema
+        table = self.wh.read(self.name)
+        stored = table.drop(SEGMENT).schema
         missing = [c for c in SCD_COLUMNS if c not in stored.fieldNames()]
-        if missing or SEGMENT not in self.wh.read(self.name).columns:
+        if missing or SEGMENT not in table.columns:
             raise ValueError(f"{self.name} is not a snapshot history: lacks {missing or [SEGMENT]}")
-        open_now = self.open_part()
         if widened_schema(stored, source.schema) != stored:
             self._rewrite_widened(source, strategy, run)
             return
@@ -167,10 +167,11 @@ class HistoryTable:
             cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in extra)
             self.wh.spark.sql(f"ALTER TABLE {self.q} ADD COLUMNS ({cols})")
             self.wh.spark.catalog.refreshTable(f"{self.wh.database}.{self.name}")
-            open_now = self.open_part()
+            table = self.wh.read(self.name)
+        open_now = table.filter(F.col(SEGMENT) == OPEN).drop(SEGMENT)
         hist, src = evolve_history(open_now, source)
         successor = snapshot_merge(hist, src, strategy)
-        ordered = successor.select(*[c for c in self.wh.read(self.name).columns if c != SEGMENT])
+        ordered = successor.select(*[c for c in table.columns if c != SEGMENT])
         folder = self._write_run(ordered, run)
         self._attach(folder, run, ordered.schema, before_commit)
 
