@@ -28,13 +28,24 @@ from tablewright.operators.incremental import (
 from tablewright.operators.quality import data_test_singular
 from tablewright.operators.snapshot import TimestampStrategy, key_is_null
 from tablewright.plans.partitioned import create_partitioned, partitioned_upsert
-from tablewright.plans.runs import apply_batches, batch_ids, guarded_replace, last_batch
+from tablewright.plans.runs import (
+    apply_batches,
+    batch_ids,
+    full_refresh,
+    guarded_replace,
+    last_batch,
+    materialize_table,
+    materialize_view,
+)
 from tablewright.plans.warehouse import Warehouse
 from tablewright.sources.tables import read_source
 
 SHIPMENTS_CURRENT = "shipments_current"
 ACCOUNT_DAILY_FEES = "account_daily_fees"
 FEE_GROUP = ["account_code", "currency", "ship_day"]
+# Declared columns of the daily-fees table.
+ACCOUNT_DAILY_FEES_CONTRACT = [("account_code", "string"), ("currency", "string"), ("ship_day", "date"),
+                               ("lines", "bigint"), ("total_fee", "decimal(22,2)")]
 # Statuses after which a shipment line is finished.
 FINISHED_STATUSES = ["delivered", "returned", "lost"]
 
@@ -183,7 +194,7 @@ def full_refresh_shipments_current(spark: SparkSession, data_dir: str) -> DataFr
     wh = Warehouse.for_run(spark, "refresh")
     wh.register_external("shipment_batches", parquet_path(data_dir, "shipment_batches"))
     wh.create_view(SHIPMENTS_CURRENT, f"SELECT * FROM {wh.qualified('shipment_batches')}")
-    wh.replace(SHIPMENTS_CURRENT, shipments_current_model(wh.read("shipment_batches")), "full")
+    full_refresh(wh, SHIPMENTS_CURRENT, shipments_current_model(wh.read("shipment_batches")), tag="full")
     return wh.read(SHIPMENTS_CURRENT)
 
 
@@ -205,7 +216,8 @@ def partitioned_upsert_shipments(spark: SparkSession, data_dir: str) -> DataFram
 def materialize_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build ``account_daily_fees`` from current lines and swap it in."""
     wh = Warehouse.for_run(spark, "fees")
-    wh.replace(ACCOUNT_DAILY_FEES, account_daily_fees(current_lines(shipments(spark, data_dir))))
+    materialize_table(wh, ACCOUNT_DAILY_FEES, account_daily_fees(current_lines(shipments(spark, data_dir))),
+                      contract=ACCOUNT_DAILY_FEES_CONTRACT)
     return wh.read(ACCOUNT_DAILY_FEES)
 
 
@@ -264,9 +276,9 @@ def materialize_view_open_shipments(spark: SparkSession, data_dir: str) -> DataF
     later loads show through without rebuilding it.
     """
     wh = Warehouse.for_run(spark, "views")
-    wh.replace(SHIPMENTS_CURRENT, shipments_current_model(shipments(spark, data_dir)))
-    wh.create_view("open_shipments", open_shipments_sql(wh.qualified(SHIPMENTS_CURRENT)))
-    return wh.read("open_shipments")
+    materialize_table(wh, SHIPMENTS_CURRENT, shipments_current_model(shipments(spark, data_dir)))
+    return materialize_view(wh, "open_shipments", open_shipments_sql(wh.qualified(SHIPMENTS_CURRENT)),
+                            contract=SHIPMENT_SCHEMA)
 
 
 def upsert_then_validate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
