@@ -16,8 +16,9 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 HASH_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Separator between the parts of a version hash; it is not escaped.
 HASH_SEPARATOR = "|"
-# The one text layout accepted for timestamps stored as strings.
+# The one text layout accepted for timestamps stored as strings, and its pattern.
 STRING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+STRING_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 _INTERVAL_UNITS = {
     "microsecond": "MICROSECOND", "millisecond": "MILLISECOND", "second": "SECOND",
@@ -57,9 +58,13 @@ def hash_key(*cols, types: list[DataType] | None = None) -> Column:
 def string_as_time(c) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` text as a timestamp without zone.
 
-    Text of any other form, or naming no real time, gives NULL.
+    Text of any other form, or naming no real time, gives NULL. The parts are
+    assembled directly as a zone-less value, so the session time zone (and its
+    daylight-saving gaps) never shifts the wall time.
     """
-    return F.try_to_timestamp(_col(c), F.lit(STRING_TIME_FORMAT)).cast("timestamp_ntz")
+    text = _col(c)
+    parts = [F.regexp_extract(text, STRING_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    return F.when(text.rlike(STRING_TIME_PATTERN), F.try_make_timestamp_ntz(*parts))
 
 
 def timestamp_add(c, number: int = 1, interval: str = "hour") -> Column:

@@ -65,3 +65,13 @@ def test_collated_key_ignores_case_and_accents(spark):
     got = [r.m for r in df.select((collated_key("x") == collated_key("y")).alias("m")).collect()]
     assert got == [True, False]
     assert F is not None
+
+
+def test_string_as_time_ignores_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame([("2024-03-31 02:30:00",)], "s string")
+        assert df.select(string_as_time("s").alias("t")).first().t == dt.datetime(2024, 3, 31, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
