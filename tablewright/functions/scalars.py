@@ -84,13 +84,20 @@ def string_add(c, value: str, location: str = "append") -> Column:
     raise ValueError(f'location must be "append" or "prepend", not {location!r}')
 
 
+def ntz_literal(value: _dt.datetime | str) -> Column:
+    """A timestamp-without-zone literal built from text, so no time zone
+    (session or machine) can shift it."""
+    text = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def run_time(at: _dt.datetime | str | None = None) -> Column:
     """The run's timestamp; a literal when ``at`` is given, fixed once per query otherwise."""
     if at is None:
         return F.localtimestamp()
     if isinstance(at, str):
         at = _dt.datetime.fromisoformat(at)
-    return F.lit(at).cast("timestamp_ntz")
+    return ntz_literal(at)
 
 
 def run_date(at: _dt.datetime | str | None = None) -> Column:

@@ -8,6 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.scalars import ntz_literal
 from tablewright.jobs.common import events
 from tablewright.operators.snapshot import TimestampStrategy, snapshot_step
 from tablewright.plans.history import run_history
@@ -23,7 +24,7 @@ def latest_event_states(ev: DataFrame, cutoffs: list[_dt.datetime]) -> DataFrame
     Rows are tagged with every state they fall in (at most ``len(cutoffs)``
     copies), and one partial aggregate per (state, user) gives the maxima.
     """
-    tags = F.array(*[F.when(F.col("ts") < F.lit(c).cast("timestamp_ntz"), F.lit(i))
+    tags = F.array(*[F.when(F.col("ts") < ntz_literal(c), F.lit(i))
                      for i, c in enumerate(cutoffs, start=1)])
     tagged = (ev.select("user_id", "ts", F.explode(F.array_compact(tags)).alias("state")))
     return tagged.groupBy("state", "user_id").agg(F.max("ts").alias("ts"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.scalars import string_add, timestamp_add
+from tablewright.functions.scalars import ntz_literal, string_add, timestamp_add
 from tablewright.jobs.common import (
     LINE_KEY,
     SHIPMENT_SCHEMA,
@@ -178,7 +178,7 @@ def incremental_new_rows_by_watermark(spark: SparkSession, data_dir: str) -> Dat
             if current is None:
                 return batch
             watermark = current.agg(F.max("updated_at")).first()[0]
-            return batch if watermark is None else batch.filter(F.col("updated_at") > F.lit(watermark))
+            return batch if watermark is None else batch.filter(F.col("updated_at") > ntz_literal(watermark))
 
         incremental_run(wh, name, newer_rows, tag=f"b{bid}")
     return wh.read(name)
@@ -314,7 +314,7 @@ def snapshot_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- one-batch examples
 def _early_late(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     src = shipments(spark, data_dir)
-    split = F.lit(SPLIT_LOADED_AT).cast("timestamp_ntz")
+    split = ntz_literal(SPLIT_LOADED_AT)
     return src.filter(F.col("loaded_at") < split), src.filter(F.col("loaded_at") >= split)
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tablewright.functions.scalars import hash_key
+from tablewright.functions.scalars import hash_key, ntz_literal
 
 SCD_COLUMNS = ["scd_id", "scd_updated_at", "scd_valid_from", "scd_valid_to"]
 CHANGE_TYPE = "change_type"
@@ -88,7 +88,7 @@ class CheckStrategy:
     def valid_from(self, source: DataFrame) -> Column:
         if self.run_at is None:
             return F.localtimestamp()
-        return F.lit(self.run_at).cast("timestamp_ntz")
+        return ntz_literal(self.run_at)
 
     def valid_from_type(self, source: DataFrame):
         from pyspark.sql.types import TimestampNTZType
@@ -334,7 +334,7 @@ def history_schema(source_schema: StructType, valid_type) -> StructType:
 
 def as_of(history: DataFrame, at: _dt.datetime | Column) -> DataFrame:
     """The versions valid at ``at``: start at or before it, end after it or open."""
-    t = at if isinstance(at, Column) else F.lit(at).cast("timestamp_ntz")
+    t = at if isinstance(at, Column) else ntz_literal(at)
     return history.filter((F.col("scd_valid_from") <= t)
                           & (F.col("scd_valid_to").isNull() | (t < F.col("scd_valid_to"))))
 

@@ -75,3 +75,16 @@ def test_string_as_time_ignores_the_session_time_zone(spark):
         assert df.select(string_as_time("s").alias("t")).first().t == dt.datetime(2024, 3, 31, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_time_literals_ignore_the_session_time_zone(spark):
+    from tablewright.operators.snapshot import as_of
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(run_time(dt.datetime(2024, 3, 10, 2, 30)).alias("t")).first()
+        assert row.t == dt.datetime(2024, 3, 10, 2, 30)
+        h = spark.createDataFrame([(dt.datetime(2024, 1, 1), None)], "scd_valid_from timestamp_ntz, scd_valid_to timestamp_ntz")
+        assert as_of(h, dt.datetime(2024, 1, 1)).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
