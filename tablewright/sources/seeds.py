@@ -60,7 +60,7 @@ def _parse(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, DateType):
-        return F.try_to_timestamp(text, F.lit(DATE_FORMAT)).cast("date")
+        return F.try_to_date(text, DATE_FORMAT)
     return text.try_cast(data_type)
 
 
@@ -107,7 +107,7 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
             F.count_if(t.rlike(r"^-?(0|[1-9][0-9]{0,17})$")).alias(f"i{i}"),
             F.count_if(t.try_cast("double").isNotNull()
                        & t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$")).alias(f"d{i}"),
-            F.count_if(F.try_to_timestamp(t, F.lit(DATE_FORMAT)).isNotNull()).alias(f"t{i}"),
+            F.count_if(F.try_to_date(t, DATE_FORMAT).isNotNull()).alias(f"t{i}"),
         ]
     row = records.agg(*aggs).first()
     out = {}
