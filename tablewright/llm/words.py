@@ -78,11 +78,15 @@ class Words:
         self.starts = np.flatnonzero(word & before[:-1])
         self.stops = np.flatnonzero(word & (after[:-1] if len(data) else gap)) + 1
         up, down = powers(LETTER_BASE, len(data))
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((FOLDED_LETTERS if fold_case else LETTERS)[data] * up[: len(data)], out=total[1:])
-        self.ids = mix((total[self.stops] - total[self.starts]) * down[self.starts])
+        self.letters, self.down = np.zeros(len(data) + 1, np.uint64), down
+        np.cumsum((FOLDED_LETTERS if fold_case else LETTERS)[data] * up[: len(data)], out=self.letters[1:])
+        self.ids = self.beginnings(len(data))
         self.first = np.searchsorted(self.starts, ends)
 
+    def beginnings(self, most: int) -> np.ndarray:
+        """The fingerprint of each word's first ``most`` bytes."""
+        return mix((self.letters[np.minimum(self.starts + most, self.stops)] - self.letters[self.starts]) * self.down[self.starts])
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
