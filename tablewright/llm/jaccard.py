@@ -12,7 +12,7 @@ How it runs:
    shingle, which drops those that only one set holds.
 2. A set can only have a link if enough of its shingles are shared; all other sets are done.
 3. Candidates meet in buckets of one prefix shingle. Each turn compares a bucket's members with
-   its most central set only and merges what links, so a group of thousands of near copies
+   one of them only, the most central one first, and merges what links, so a group of thousands of near copies
    collapses without comparing all its pairs. Buckets with one component left are finished;
    what remains is compared pairwise, across components only.
 
@@ -211,17 +211,18 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(id, label) of the sets that have a link; label names the component."""
-    buckets = sets.select(F.explode("first").alias("shingle"), "set", "size", "shared",
-                          # no set larger than this can be similar enough, given what is shared at all
-                          ((100 + percent) * F.col("shared") / percent - F.col("size")).alias("most"))
+    # if the sets' first common shingle is the one at this place, no set larger than ``most`` can be similar enough
+    buckets = sets.select(F.posexplode("first").alias("place", "shingle"), "set", "size", "shared").withColumn(
+        "most", (100 + percent) * (F.col("shared") - F.col("place")) / percent - F.col("size"))
     links, labels = None, None
     for turn in range(TURNS + 1):
         here = buckets.withColumn("label", F.col("set"))
         if labels is not None:
             here = buckets.join(labels.withColumnRenamed("id", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))
+        central = F.col("shared") / F.col("size") if turn == 0 else F.lit(0.0)  # later turns try other members
         ends = here.groupBy("shingle").agg(
             F.min("label").alias("low"), F.max("label").alias("high"),
-            F.max_by(F.struct("set", "label", "size", "most"), F.struct(F.col("shared") / F.col("size"), F.xxhash64("set", F.lit(turn)))).alias("hub"))
+            F.max_by(F.struct("set", "label", "size", "most"), F.struct(central, F.xxhash64("set", "shingle", F.lit(turn)))).alias("hub"))
         ends = ends.filter("low <> high").select("shingle", "hub")
         if turn < TURNS:
             pairs = here.join(ends, "shingle").filter("label <> hub.label and size <= hub.most and hub.size <= most").select(
