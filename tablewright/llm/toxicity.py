@@ -37,7 +37,7 @@ BEGINNINGS = (4, 5, 6, 8)
 #: Letters that a symbol or digit is used for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Log-probability of a disguise, and of a character without meaning.
-DISGUISED, MEANINGLESS = np.log(0.1), np.log(0.0005)
+DISGUISED, MEANINGLESS = np.log(0.1), np.log(1e-5)
 NOISY = re.compile(r"[0-9@$!|+]+[a-z]|([a-z])\1\1|(?<!\S)[a-z0-9@$!|+](?:[ .*_-][a-z0-9@$!|+]){3,}(?!\S)")
 #: Letters a-z as 1 to 26, everything else as 0; and lower case with punctuation as spaces.
 LETTER = np.zeros(256, np.int64)
@@ -174,7 +174,7 @@ def fit_toxicity(texts: DataFrame, labelled: DataFrame) -> ToxicityModel:
     rows = some.mapInArrow(examples, "toxic int, markers array<long>").orderBy(F.xxhash64("markers", "toxic")).toArrow()
     bias = len(result.markers)
     found = [np.append(x.values.to_numpy(), bias) for x in rows["markers"]]
-    result.linear = fit([(x, np.ones(len(x))) for x in found], rows["toxic"].to_pylist(), bias + 1, l1=0.2)
+    result.linear = fit([(x, np.ones(len(x))) for x in found], rows["toxic"].to_pylist(), bias + 1, passes=20, alpha=1.0, l1=0.05, l2=0.001)
     # the sample holds more toxic documents than the corpus does
     share = np.log(size[1] / size[0]) - np.log(totals[1] / totals[0])
     result.linear.weights[bias] += np.array([0, share * result.linear.temperature], np.float32)
