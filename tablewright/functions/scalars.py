@@ -12,13 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-# Text layout of timestamps inside version hashes: microsecond precision.
-HASH_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Separator between the parts of a version hash; it is not escaped.
 HASH_SEPARATOR = "|"
 # The one text layout accepted for timestamps stored as strings, and its pattern.
 STRING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-STRING_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+STRING_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 _INTERVAL_UNITS = {
     "microsecond": "MICROSECOND", "millisecond": "MILLISECOND", "second": "SECOND",
@@ -33,7 +31,9 @@ def _col(c) -> Column:
 
 def _as_hash_text(c: Column, data_type: DataType | None) -> Column:
     if isinstance(data_type, (TimestampNTZType, TimestampType)):
-        return F.date_format(c, HASH_TIME_FORMAT)
+        # From the zone-less value, so that no session time zone shifts it.
+        text = c.cast("timestamp_ntz").cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
     if isinstance(data_type, DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")

@@ -37,7 +37,8 @@ def widen_type(target: DataType, batch: DataType) -> DataType:
     """The narrowest type that holds every value of both, preferring ``target``.
 
     Only lossless widenings are taken: wider integers, wider decimals (more
-    integer digits or more scale), integers into decimals with room for them,
+    integer digits or more scale), integers and decimals into decimals with room
+    for both, integers of at most 32 bits to double,
     float to double, date to timestamp. Anything else keeps the target type, so
     a narrower or unrelated batch type never changes the table.
     """
@@ -49,10 +50,15 @@ def widen_type(target: DataType, batch: DataType) -> DataType:
     if isinstance(target, DecimalType) and isinstance(batch, DecimalType):
         scale = max(target.scale, batch.scale)
         whole = max(target.precision - target.scale, batch.precision - batch.scale)
-        return DecimalType(min(38, whole + scale), scale)
+        return DecimalType(whole + scale, scale) if whole + scale <= 38 else target
     if isinstance(target, DecimalType) and bi is not None:
         whole = max(target.precision - target.scale, _INTEGRAL_DIGITS[type(batch)])
-        return DecimalType(min(38, whole + target.scale), target.scale)
+        return DecimalType(whole + target.scale, target.scale) if whole + target.scale <= 38 else target
+    if ti is not None and isinstance(batch, DecimalType):
+        whole = max(_INTEGRAL_DIGITS[type(target)], batch.precision - batch.scale)
+        return DecimalType(whole + batch.scale, batch.scale) if whole + batch.scale <= 38 else target
+    if ti is not None and isinstance(batch, DoubleType) and _INTEGRAL_DIGITS[type(target)] <= 10:
+        return DoubleType()
     if isinstance(target, FloatType) and isinstance(batch, DoubleType):
         return DoubleType()
     if isinstance(target, DateType) and isinstance(batch, (TimestampNTZType, TimestampType)):

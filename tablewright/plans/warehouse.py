@@ -171,7 +171,8 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
     def create_view(self, name: str, sql: str) -> None:
-        """Store a query as a view; a table of that name is dropped first."""
+        """Store a query as a view; a table of that name is dropped once the query is known to be valid."""
+        self.spark.sql(sql).schema
         if self.kind(name) == "table":
             self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {sql}")

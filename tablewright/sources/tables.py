@@ -49,12 +49,14 @@ def register_tables(spark: SparkSession, schema: str, tables: dict[str, str]) ->
     """Register Parquet folders or files as external tables of ``schema``.
 
     Only catalog entries change; the files stay where they are. An earlier
-    entry of the same name is replaced.
+    entry of the same name is replaced, unless it owns its files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     for name, path in tables.items():
         q = f"`{schema}`.`{name}`"
         if spark.catalog.tableExists(f"{schema}.{name}"):
             kind = spark.catalog.getTable(f"{schema}.{name}").tableType
+            if kind == "MANAGED":
+                raise ValueError(f"{schema}.{name} is a managed table; dropping it would delete its files")
             spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {q}")
         spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{path}'")

@@ -15,7 +15,11 @@ from tablewright.streaming.loads import stream_snapshot, stream_upsert_partition
 
 
 def _stream_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    stored = spark.read.parquet(path)
+    schema = stored.schema
+    if not any(f.endswith(f"/{table}.parquet") for f in stored.inputFiles()):  # a folder of part files
+        return parquet_stream(spark, path, schema, file_glob="*.parquet")
     return parquet_stream(spark, data_dir, schema, file_glob=f"{table}.parquet")
 
 
