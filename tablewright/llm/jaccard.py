@@ -257,13 +257,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: its smallest id, one row of it; texts without words all stay.
+    """``docs`` with one row of each component, the one with the smallest id; different texts without words all stay.
 
-    Where no row of a component has an id, all its rows stay.
+    Rows are told apart by id and text, so an id that stands for several texts loses only those that are near-duplicates.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    gone = found.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    row = F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(text_col))
+    keyed = docs.withColumn("_row", row)
+    found = near_duplicates(keyed, "_row", text_col)
+    gone = found.filter(F.col("_row") != F.col("component_id")).select("_row").distinct()
+    return keyed.join(gone, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

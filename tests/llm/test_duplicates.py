@@ -65,6 +65,13 @@ def test_one_document_of_each_component_stays(docs, texts):
     assert {1, 2, 3, 4, 10, 52} <= set(ids) and 5 not in ids and not set(range(11, 40)) & set(ids) and max(ids.values()) == 1
 
 
+def test_an_id_with_several_texts_keeps_the_others(spark):
+    copy = "one text that two rows have in common"
+    rows = [(1, copy), (1, copy), (5, copy), (5, "something else that only this row says"), (None, copy)]
+    left = jaccard.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == [rows[0], rows[3]]
+
+
 def test_repeated_windows_are_cut_everywhere(docs, texts):
     count = collections.Counter()
     for _, t in texts:
