@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.session import ensure_checkpoint_dir
+from tablewright.llm.storage import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,16 +14,15 @@ def components(links: DataFrame) -> DataFrame:
     Each turn takes the smallest label among neighbours, then the label of that label, so long
     chains shorten fast; turns end when nothing changes. No component is ever held in one task.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
     labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("label"))
-    labels = labels.select("id", F.least("id", "label").alias("label")).checkpoint()
+    labels = stored(labels.select("id", F.least("id", "label").alias("label")))
     while True:
         near = (both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id"))
                 .agg(F.min("label").alias("near")))
         moved = labels.join(near, "id").select("id", F.least("label", "near").alias("via"), F.col("label").alias("old"))
         jump = labels.select(F.col("id").alias("via"), F.col("label").alias("next"))
-        moved = moved.join(jump, "via").select("id", F.least("via", "next").alias("label"), "old").checkpoint()
+        moved = stored(moved.join(jump, "via").select("id", F.least("via", "next").alias("label"), "old"))
         labels = moved.select("id", "label")
         if moved.filter("label <> old").isEmpty():
             return labels

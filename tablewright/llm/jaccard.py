@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.blocks import dealt, gathered, pack, part_of, parts_of, unpack
 from tablewright.llm.graph import components
+from tablewright.llm.storage import stored
 from tablewright.llm.words import Words, mix, pieces
-from tablewright.session import ensure_checkpoint_dir
 from tablewright.sources.tables import read_table
 
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -232,7 +232,7 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
             x, y = here.alias("x"), here.alias("y")
             pairs = x.join(y, F.expr("x.shingle = y.shingle and x.label < y.label and x.size <= y.most and y.size <= x.most")).select(
                 F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
-        found = verified(pairs.distinct(), sets, percent).checkpoint()
+        found = stored(verified(pairs.distinct(), sets, percent))
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = components(links)
@@ -244,12 +244,11 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(id, n_shingles, component_id) per row: the size of its shingle set and the smallest id it reaches by links."""
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sets = shared_shingles(docs, length, percent).checkpoint()
+    sets = stored(shared_shingles(docs, length, percent))
     labels = linked_sets(sets, percent)
-    rows = document_sets(docs, length).join(labels.withColumnRenamed("id", "set"), "set", "left").select(
-        "id", "size", F.coalesce("label", "set").alias("label")).checkpoint()
+    rows = stored(document_sets(docs, length).join(labels.withColumnRenamed("id", "set"), "set", "left").select(
+        "id", "size", F.coalesce("label", "set").alias("label")))
     least = rows.filter("label is not null").groupBy("label").agg(F.min("id").alias("least"))
     return rows.join(least, "label", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
