@@ -26,7 +26,7 @@ versions are joined to it once on the key; closed versions never move.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,6 +68,9 @@ class TimestampStrategy:
     def compared_columns(self, source: DataFrame) -> list[str]:
         return []
 
+    def for_source(self, source: DataFrame) -> TimestampStrategy:
+        return self
+
 
 @dataclass
 class CheckStrategy:
@@ -99,6 +102,11 @@ class CheckStrategy:
             return list(source.columns)
         return _keys(self.check_cols)
 
+    def for_source(self, source: DataFrame) -> CheckStrategy:
+        """With ``"all"``, compare the columns that ``source`` has now; call this before
+        :func:`evolve_history` gives it those that it lost."""
+        return replace(self, check_cols=list(source.columns)) if self.check_cols == "all" else self
+
     def changed(self, source: DataFrame, open_prefix: str) -> Column:
         diffs = [~F.col(c).eqNullSafe(F.col(f"{open_prefix}{c}")) for c in self.compared_columns(source)]
         return reduce(lambda a, b: a | b, diffs, F.lit(False))

@@ -80,7 +80,7 @@ class HistoryTable:
 
     def last_run(self) -> int | None:
         """The run the open partition reflects, or ``None`` before the first."""
-        if not self.exists():
+        if not self.exists() or OPEN not in self._segments():
             return None
         location = self._partition_location(OPEN)
         if location is None:
@@ -89,7 +89,17 @@ class HistoryTable:
         return int(m.group(1)) if m else None
 
     def recover(self) -> int | None:
-        """Drop closed partitions of runs after the committed one; return that run."""
+        """Finish or undo what a stopped run left behind; return the last committed run.
+
+        Closed partitions of later runs are dropped. A rewritten layout takes over if the
+        stop fell after the old table was dropped; otherwise it is discarded.
+        """
+        successor = self._successor()
+        if successor.exists():
+            if self.exists():
+                self.wh.drop(successor.name)
+            else:
+                self._take_over(successor)
         done = self.last_run()
         if done is None:
             return None
@@ -99,6 +109,14 @@ class HistoryTable:
         return done
 
     # ---------------------------------------------------------------- writes
+    def _successor(self) -> HistoryTable:
+        """The table that a rewritten layout is built in."""
+        return HistoryTable(self.wh, f"{self.name}__next")
+
+    def _take_over(self, successor: HistoryTable) -> None:
+        self.wh.spark.sql(f"ALTER TABLE {successor.q} RENAME TO {self.q}")
+        self.wh.spark.catalog.refreshTable(f"{self.wh.database}.{self.name}")
+
     def _write_run(self, versions: DataFrame, run: int) -> str:
         """Write a run's versions split into open and newly closed, in one job."""
         folder = f"{self.wh.root}/tables/{self.name}/v{time.time_ns():020d}-r{run}"
@@ -159,6 +177,10 @@ class HistoryTable:
         missing = [c for c in SCD_COLUMNS if c not in stored.fieldNames()]
         if missing or SEGMENT not in table.columns:
             raise ValueError(f"{self.name} is not a snapshot history: lacks {missing or [SEGMENT]}")
+        if OPEN not in self._segments():  # the first run stopped before its commit
+            self.create(snapshot_first_run(source, strategy), run)
+            return
+        strategy = strategy.for_source(source)
         if widened_schema(stored, source.schema) != stored:
             self._rewrite_widened(source, strategy, run)
             return
@@ -176,17 +198,18 @@ class HistoryTable:
         self._attach(folder, run, ordered.schema, before_commit)
 
     def _rewrite_widened(self, source: DataFrame, strategy, run: int) -> None:
-        """Types must widen: rewrite every segment under the new layout (rare)."""
+        """Types must widen: rewrite every segment under the new layout (rare).
+
+        The new table is complete before the old one is dropped, so a stop at any point
+        leaves one of them for :meth:`recover`.
+        """
         hist, src = evolve_history(self.read(), source)
         closed = hist.filter(F.col("scd_valid_to").isNotNull())
         merged = closed.unionByName(snapshot_merge(hist.filter(F.col("scd_valid_to").isNull()), src, strategy))
-        folder = self._write_run(merged, run)
+        successor = self._successor()
+        successor.create(merged, run)
         self.wh.drop(self.name)
-        cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in merged.schema.fields)
-        self.wh.spark.sql(
-            f"CREATE TABLE {self.q} ({cols}, {_quote(SEGMENT)} string) USING parquet "
-            f"PARTITIONED BY ({_quote(SEGMENT)}) LOCATION '{self.wh.root}/tables/{self.name}/_table'")
-        self._attach(folder, run, merged.schema)
+        self._take_over(successor)
 
 
 def run_history(wh: Warehouse, name: str, source: DataFrame, run_col: str, strategy_for: Callable[[int], object],

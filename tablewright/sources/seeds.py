@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, LongType, StringType
 from pyspark.sql.types import _parse_datatype_string
 
 # One record: quoted chunks (which may hold separators and line breaks) or runs
@@ -38,7 +38,10 @@ def _unquote(v: Column) -> Column:
 
 def _field_values(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda v: F.nullif(_unquote(v), F.lit("")))
+    read = F.aggregate(raw, F.lit(0), lambda n, v: n + F.length(v) + 1)
+    message = F.concat(F.lit("text beside a quoted field in record: "), record)
+    return F.when(read != F.length(record) + 1, F.raise_error(message)).otherwise(
+        F.transform(raw, lambda v: F.nullif(_unquote(v), F.lit(""))))
 
 
 def csv_records(files: DataFrame, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
@@ -61,6 +64,9 @@ def _parse(text: Column, data_type: DataType) -> Column:
         return text
     if isinstance(data_type, DateType):
         return F.try_to_date(text, DATE_FORMAT)
+    if isinstance(data_type, DecimalType):  # a value with more decimals than the type keeps does not parse
+        value = text.try_cast(data_type)
+        return F.when(~text.rlike(rf"\.\d{{{data_type.scale}}}\d*[1-9]"), value)
     return text.try_cast(data_type)
 
 
@@ -96,7 +102,8 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
 
     A column is ``bigint`` when every non-NULL value is a plain integer without
     leading zeros (codes like ``00123`` stay text), ``double`` when every value
-    is a decimal number without leading zeros, ``date`` when every value is ``yyyy-MM-dd``, else ``string``.
+    is a decimal number without leading zeros and no integer is too long for it to
+    be exact, ``date`` when every value is ``yyyy-MM-dd``, else ``string``.
     An all-NULL column is ``string``.
     """
     aggs = []
@@ -104,11 +111,13 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
         t = field_text(name)
         aggs += [
             F.count(t).alias(f"n{i}"),
-            F.count_if(t.rlike(r"^-?(0|[1-9][0-9]{0,17})$")).alias(f"i{i}"),
-            F.count_if(t.try_cast("double").isNotNull()
+            F.count_if(t.rlike(r"^-?(0|[1-9][0-9]*)$") & t.try_cast("bigint").isNotNull()).alias(f"i{i}"),
+            F.count_if(t.try_cast("double").isNotNull() & ~t.rlike(r"^-?[0-9]{16,}$")
                        & t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$")).alias(f"d{i}"),
             F.count_if(F.try_to_date(t, DATE_FORMAT).isNotNull()).alias(f"t{i}"),
         ]
+    if not aggs:
+        return {}
     row = records.agg(*aggs).first()
     out = {}
     for i, name in enumerate(names):
@@ -124,18 +133,22 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
     return out
 
 
-def parse_csv_inferred(files: DataFrame, name_col: str = "file_name", content_col: str = "content") -> DataFrame:
-    """Parse files whose column types are not declared, guessing them from the values.
+def parse_csv_inferred(files: DataFrame, name_col: str = "file_name", content_col: str = "content",
+                       declared: dict[str, DataType] | None = None) -> DataFrame:
+    """Parse files, guessing the types of columns that are not ``declared`` from the values.
 
-    Column names come from the header of the first file (by name order); every
-    file must carry them.
+    Column names come from the header of the first file with records (by name
+    order); every file must carry them.
     """
     recs = csv_records(files, name_col, content_col)
-    first = recs.select("header").first()
-    if first is None:
+    first = recs.agg(F.min_by("header", "source_file").alias("header")).first()
+    if first["header"] is None and not declared:
         raise ValueError("no records to infer types from")
-    names = list(first["header"])
-    types = infer_column_types(recs, names)
+    types = dict(declared or {})
+    names = list(first["header"] or types)
+    if unknown := set(types) - set(names):
+        raise ValueError(f"the files lack the columns {sorted(unknown)}")
+    types |= infer_column_types(recs, [n for n in names if n not in types])
     return recs.select(*[typed_column(n, types[n]).alias(n) for n in names], "source_file", "record_no")
 
 
@@ -154,13 +167,14 @@ def load_seed(wh, name: str, files, column_types: list[tuple[str, str | DataType
     """Load CSV seed files into table ``name``, replacing its earlier rows.
 
     ``files`` is a folder of CSV files or a frame of ``(file_name, content)``.
-    With ``column_types`` the columns are typed as declared; without, types are
+    Columns in ``column_types`` are typed as declared; the types of all others are
     guessed from the values. A value that does not parse fails the load and the
     previous table stays.
     """
     if isinstance(files, str):
         files = read_csv_files(wh.spark, files)
-    rows = parse_csv_files(files, column_types) if column_types else parse_csv_inferred(files)
+    declared = {name: _parse_datatype_string(t) if isinstance(t, str) else t for name, t in column_types or []}
+    rows = parse_csv_inferred(files, declared=declared)
     wh.replace(name, rows)
     return wh.read(name)
 

@@ -54,7 +54,7 @@ def stream_snapshot_members(spark: SparkSession, data_dir: str) -> DataFrame:
         HistoryTable(w, MEMBER_HISTORY).apply_run(rows.drop(*EXTRACT_COLUMNS), strategy, k)
 
     stream_snapshot(_stream_of(spark, data_dir, "member_extracts"), wh, MEMBER_HISTORY, "extract_no", run,
-                    f"{wh.root}/_checkpoints/member_history")
+                    f"{wh.root}/_checkpoints/member_history", ended=True)
     return HistoryTable(wh, MEMBER_HISTORY).read()
 
 
