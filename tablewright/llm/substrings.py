@@ -49,7 +49,7 @@ def anchors(words: Words, length: int, anchor: int) -> tuple[np.ndarray, np.ndar
     least = grams >> np.uint64(30) << np.uint64(30) | np.arange(len(grams), dtype=np.uint64)
     wide, span = 1, length - anchor + 1
     while 2 * wide <= span:
-        least = np.minimum(least[: len(least) - wide], least[wide:])
+        least = np.minimum(least[: max(0, len(least) - wide)], least[wide:])
         wide *= 2
     if wide < span:
         least = np.minimum(least[: max(0, len(least) - (span - wide))], least[span - wide:])

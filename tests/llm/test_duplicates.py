@@ -4,9 +4,12 @@ import collections
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import contamination, jaccard, substrings
+from tablewright.llm.words import pieces
 
 SCHEMA = "doc_id long, text string, row string, id long, part int"
 
@@ -125,3 +128,11 @@ def test_digest_of_what_is_kept(spark, small_dir):
     rows = substrings.repeated_passages_removed(spark, small_dir).collect()
     assert len(rows) == len({r.doc_id for r in rows}) == 200
     assert all(r.kept_sha256 == hashlib.sha256(b"").hexdigest() for r in rows if r.n_words == r.n_removed)
+
+
+@pytest.mark.parametrize("n", range(41))
+def test_anchors_of_a_single_short_text(n):
+    (_, _, words), = pieces(pa.array([" ".join(f"w{i}" for i in range(n))]), False)
+    starts, at, grams = substrings.anchors(words, 35, 8)
+    assert starts.tolist() == list(range(max(0, n - 34)))
+    assert at.tolist() == [s + int(np.argmin(grams[s: s + 28])) for s in starts]
