@@ -8,8 +8,8 @@ part in ``KEPT`` of all tokens (pairs must also occur twice), so no more than ``
 length are ever kept, and a larger corpus gives a sharper model of the same size.
 
 The probability of a word is (1 - PAIR) times its share of all tokens plus PAIR times its
-share of what follows the word before it. Words that are not kept are one event together, with
-the share of the rare words and, for words never seen, that of words seen once.
+share of what follows the word before it. As in the baseline, half an occurrence is added to
+every word, so a word that was never seen is less likely than any that was.
 
 The plain unigram baseline that comes with each score uses exact counts: those of the most
 frequent words (at most ``FREQUENT``) are known everywhere, all others are looked up by a
@@ -132,8 +132,8 @@ def ngram_counts(docs: DataFrame, parts: int) -> DataFrame:
 class Model:
     """What every task needs for scoring: the filter, totals, and exact counts of the most frequent words."""
 
-    def __init__(self, filter_: FrequencyFilter, tokens_: int, distinct: int, rare: float, ids: np.ndarray, counts: np.ndarray):
-        self.filter, self.tokens, self.distinct, self.rare, self.ids, self.counts = filter_, tokens_, distinct, rare, ids, counts
+    def __init__(self, filter_: FrequencyFilter, tokens_: int, distinct: int, ids: np.ndarray, counts: np.ndarray):
+        self.filter, self.tokens, self.distinct, self.ids, self.counts = filter_, tokens_, distinct, ids, counts
 
     def log_probabilities(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """log10 of each token's probability after the token before it."""
@@ -142,7 +142,7 @@ class Model:
         own, context = counts[: len(ids)], counts[len(ids):]
         pairs, at = np.unique(pair_ids(before, ids), return_inverse=True)
         both = np.minimum(self.filter.counts(pairs)[at], context)
-        alone = np.where(own > 0, own / (self.tokens + 1) * (1 - self.rare), self.rare)
+        alone = (own + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
         return np.log10(np.where(context > 0, PAIR * both / np.maximum(context, 1) + (1 - PAIR) * alone, alone))
 
     def frequent(self, ids: np.ndarray) -> np.ndarray:
@@ -158,10 +158,10 @@ def train(counts: DataFrame, parts: int) -> Model:
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = unpack(batches, {"ids": np.uint64, "counts": np.int64})
         n = x["counts"][x["ids"] != BEGIN]
-        yield pa.RecordBatch.from_arrays([pa.array([int(v)]) for v in (n.sum(), len(n), (n == 1).sum())], ["tokens", "distinct", "once"])
+        yield pa.RecordBatch.from_arrays([pa.array([int(v)]) for v in (n.sum(), len(n))], ["tokens", "distinct"])
 
-    n, distinct, once = (int(x or 0) for x in counts.filter("pair = 0").mapInArrow(totals, "tokens long, distinct long, once long")
-                         .agg(F.sum("tokens"), F.sum("distinct"), F.sum("once")).first())
+    n, distinct = (int(x or 0) for x in counts.filter("pair = 0").mapInArrow(totals, "tokens long, distinct long")
+                   .agg(F.sum("tokens"), F.sum("distinct")).first())
     size = BITS // parts // 8 * 8
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,20 +171,18 @@ def train(counts: DataFrame, parts: int) -> Model:
             keep = x["counts"] * KEPT >= n
             words = unpack([r.filter(pa.array(r.column(3).to_numpy() == 0)) for r in rows], {"ids": np.uint64, "counts": np.int64})
             often = (words["counts"] * FREQUENT >= n) & (words["ids"] != BEGIN)
-            lost = words["counts"][(words["counts"] * KEPT < n)].sum()
             bits = FrequencyFilter.segment(x["ids"][keep], x["counts"][keep], size)
             yield pa.RecordBatch.from_arrays([rows[0].column(0)[:1], pa.array([bits.tobytes()]), pa.array([words["ids"][often].tobytes()]),
-                                              pa.array([words["counts"][often].tobytes()]), pa.array([int(lost)])], ["part", "bits", "ids", "counts", "lost"])
+                                              pa.array([words["counts"][often].tobytes()])], ["part", "bits", "ids", "counts"])
 
-    bits, ids, own, lost = np.zeros(parts * size // 8, np.uint8), [], [], 0
-    for row in counts.mapInArrow(segments, "part int, bits binary, ids binary, counts binary, lost long").toLocalIterator():
+    bits, ids, own = np.zeros(parts * size // 8, np.uint8), [], []
+    for row in counts.mapInArrow(segments, "part int, bits binary, ids binary, counts binary").toLocalIterator():
         bits[row.part * size // 8:][: size // 8] = np.frombuffer(row.bits, np.uint8)
         ids.append(np.frombuffer(row.ids, np.uint64))
         own.append(np.frombuffer(row.counts, np.int64))
-        lost += row.lost
     ids, own = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((ids, np.uint64), (own, np.int64)))
     order = np.argsort(ids)
-    return Model(FrequencyFilter(bits, parts), n, distinct, (lost + once + 0.5) / (n + once + 1), ids[order], own[order])
+    return Model(FrequencyFilter(bits, parts), n, distinct, ids[order], own[order])
 
 
 def looked_up(docs: DataFrame, counts: DataFrame, model, parts: int) -> DataFrame:

@@ -4,6 +4,7 @@ import collections
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import fluency, language, pages, toxicity
 
@@ -31,6 +32,14 @@ def test_baseline_is_exact_and_the_model_beats_it(spark, odd):
     assert fluency.scored(odd.limit(0), training).count() == 0
 
 
+def test_garbled_text_scores_below_clean_text(spark, small_dir):
+    docs = spark.read.parquet(small_dir + "/documents.parquet").select("doc_id", "text").filter("length(text) > 200")
+    # words spelt backwards and marked, made up for the test
+    garbled = docs.withColumn("text", F.regexp_replace(F.reverse("text"), r"(\S+)", "$1q#"))
+    clean, worse = ({r.doc_id: r for r in fluency.scored(x, docs).collect()} for x in (docs, garbled))
+    assert all(clean[i].n_tokens == worse[i].n_tokens and clean[i].score > worse[i].score for i in clean)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = data_root + "/sf0.01"
     truth = spark.read.parquet(folder + "/documents.parquet").select("doc_id", "lang")
