@@ -1,19 +1,20 @@
-"""Scores texts with a bigram language model held in a log-frequency Bloom filter.
+"""Scores texts with a bigram language model held in log-frequency Bloom filters.
 
-The filter stores, for every kept word and word pair, how often it occurs, rounded down to a
-step of ``STEPS``: an n-gram on step q is entered once for each step up to q. A count is read
-back by probing step after step until one is missing. Texts are scored by every task with the
-same filter, which always has ``BITS`` bits: an n-gram is kept if it makes up at least one
-part in ``KEPT`` of all tokens (pairs must also occur twice), so no more than ``KEPT`` of each
-length are ever kept, and a larger corpus gives a sharper model of the same size.
+A filter stores how often words or word pairs occur, rounded down to a step of ``STEPS``: an
+n-gram on step q is entered once for each step up to q. A count is read back by probing step
+after step until one is missing. Filters are sized by what is entered, ``ROOM`` bits each. That
+of words has them all, and so grows with the vocabulary (a few bytes a word). That of pairs has
+those that make up at least about one part in ``FREQUENT_PAIRS`` of all tokens, and only their
+upper steps; all other pairs are looked up by a shuffle, so none is lost in a large corpus.
 
 The probability of a word is (1 - PAIR) times its share of all tokens plus PAIR times its
 share of what follows the word before it. As in the baseline, half an occurrence is added to
-every word, so a word that was never seen is less likely than any that was.
+every word, so a word that was never seen is less likely than any that was. A pair counts from
+its second occurrence on: the first may be the very text that is scored.
 
-The plain unigram baseline that comes with each score uses exact counts: those of the most
-frequent words (at most ``FREQUENT``) are known everywhere, all others are looked up by a
-shuffle on the word.
+So a score is the plain unigram baseline, which comes with it, plus what the pairs add. The
+baseline uses exact counts: those of the most frequent words (at most ``FREQUENT``) are known
+everywhere, all others are looked up by a shuffle too.
 
 Defined cases: NULL and empty text is a single end token; rows with equal id and text are
 scored alike; without training text every score is that of unknown words; an empty table gives
@@ -35,7 +36,7 @@ from tablewright.llm.words import Words, mix, pieces
 from tablewright.session import ensure_checkpoint_dir
 from tablewright.sources.tables import read_table
 
-BITS, PROBES, KEPT, FREQUENT, PAIR = 1 << 28, 3, 1 << 26, 10_000, 0.15
+ROOM, PROBES, FREQUENT, FREQUENT_PAIRS, PAIR = 12, 3, 10_000, 1 << 26, 0.15
 #: The smallest count of each step: 1, 2, 3, 4, 6, 8, 12, ...
 STEPS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 #: Stand for the end of a text, and for what comes before its first word.
@@ -57,10 +58,10 @@ def pair_ids(before: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 class FrequencyFilter:
-    """Approximate counts of n-grams; part i of the fingerprints has its own range of bits."""
+    """Approximate counts of n-grams from step ``first`` on; part i of the fingerprints has its own range of bits."""
 
-    def __init__(self, bits: np.ndarray, parts: int):
-        self.bits, self.parts = bits, parts
+    def __init__(self, bits: np.ndarray, parts: int, first: int):
+        self.bits, self.parts, self.first = bits, parts, first
 
     @staticmethod
     def cells(ids: np.ndarray, step: int | np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -70,19 +71,19 @@ class FrequencyFilter:
             yield ((low + np.uint64(i) * high & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
 
     @staticmethod
-    def segment(ids: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    def segment(ids: np.ndarray, counts: np.ndarray, size: int, first: int) -> np.ndarray:
         """The bits of one part, from its n-grams."""
         bits = np.zeros(size, bool)
         steps = np.searchsorted(STEPS, counts, "right")
-        for step in range(1, int(steps.max(initial=0)) + 1):
+        for step in range(first, int(steps.max(initial=0)) + 1):
             for cell in FrequencyFilter.cells(ids[steps >= step], step, size):
                 bits[cell] = True
         return np.packbits(bits, bitorder="little")
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
-        """The middle of the step that each n-gram is on; 0 if it isn't kept."""
+        """The middle of the step that each n-gram is on; 0 if it isn't entered."""
         size = len(self.bits) * 8 // self.parts
-        step, alive, base = np.zeros(len(ids), np.int64), np.arange(len(ids)), part_of(ids, self.parts).astype(np.int64) * size
+        step, alive, base = np.full(len(ids), self.first - 1), np.arange(len(ids)), part_of(ids, self.parts).astype(np.int64) * size
         while len(alive):
             kept = np.ones(len(alive), bool)
             for cell in self.cells(ids[alive], step[alive[0]] + 1, size):
@@ -91,11 +92,11 @@ class FrequencyFilter:
                 kept &= there
             alive = alive[kept]
             step[alive] += 1
-        return np.where(step > 0, (STEPS[step - 1] + STEPS[step] - 1) / 2, 0.0)
+        return np.where(step >= self.first, (STEPS[step - 1] + STEPS[step] - 1) / 2, 0.0)
 
 
 def ngram_counts(docs: DataFrame, parts: int) -> DataFrame:
-    """(part, pair, ids, counts): exact counts of all words and word pairs of ``docs(text)``, packed by part."""
+    """(part, ids, counts, pair): exact counts of all words and all repeated word pairs of ``docs(text)``, packed by part."""
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             for _, _, words in pieces(batch.column(0), True):
@@ -129,100 +130,145 @@ def ngram_counts(docs: DataFrame, parts: int) -> DataFrame:
     return dealt(docs.mapInArrow(own, packed), parts).mapInArrow(total, packed)
 
 
-class Model:
-    """What every task needs for scoring: the filter, totals, and exact counts of the most frequent words."""
-
-    def __init__(self, filter_: FrequencyFilter, tokens_: int, distinct: int, ids: np.ndarray, counts: np.ndarray):
-        self.filter, self.tokens, self.distinct, self.ids, self.counts = filter_, tokens_, distinct, ids, counts
-
-    def log_probabilities(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
-        words, at = np.unique(np.concatenate([ids, before]), return_inverse=True)
-        counts = self.filter.counts(words)[at]
-        own, context = counts[: len(ids)], counts[len(ids):]
-        pairs, at = np.unique(pair_ids(before, ids), return_inverse=True)
-        both = np.minimum(self.filter.counts(pairs)[at], context)
-        alone = (own + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        return np.log10(np.where(context > 0, PAIR * both / np.maximum(context, 1) + (1 - PAIR) * alone, alone))
+class Known:
+    """Exact counts of some n-grams."""
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray):
+        order = np.argsort(ids)
+        self.ids, self.n = ids[order], counts[order]
 
-    def frequent(self, ids: np.ndarray) -> np.ndarray:
-        """Exact counts of the most frequent words; 0 for all others."""
+    def counts(self, ids: np.ndarray) -> np.ndarray:
+        """0 for all others."""
         if not len(self.ids):
             return np.zeros(len(ids), np.int64)
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-        return np.where(self.ids[at] == ids, self.counts[at], 0)
+        return np.where(self.ids[at] == ids, self.n[at], 0)
 
 
-def train(counts: DataFrame, parts: int) -> Model:
+class Model:
+    """What every task needs for scoring: the filters, totals, and exact counts of the most frequent words."""
+
+    def __init__(self, filter_: FrequencyFilter, pairs: FrequencyFilter, tokens_: int, distinct: int, texts: int, words: Known):
+        self.filter, self.pairs, self.tokens, self.distinct, self.texts, self.words = filter_, pairs, tokens_, distinct, texts, words
+
+    def pair_counts(self, pairs: np.ndarray) -> np.ndarray:
+        """Approximate counts of the pairs that the filter has; 0 for all others."""
+        n = self.pairs.counts(pairs)
+        return np.where(n >= STEPS[self.pairs.first], n, 0.0)  # the step before only guards against chance hits
+
+    def word_counts(self, ids: np.ndarray) -> np.ndarray:
+        """Exact counts of the most frequent words, approximate ones of all others."""
+        n = self.words.counts(ids).astype(np.float64)
+        n[(ids == END) | (ids == BEGIN)] = self.texts
+        less = np.flatnonzero(n == 0)
+        words, at = np.unique(ids[less], return_inverse=True)
+        n[less] = self.filter.counts(words)[at]
+        return n
+
+    def weights(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """By what part each occurrence of a pair raises the probability that its second word has alone; 0 if the pair can't have occurred twice."""
+        own, context = self.word_counts(ids), self.word_counts(before)
+        alone = (own + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
+        return np.where(np.minimum(own, context) > 1, PAIR / (1 - PAIR) / np.maximum(context, 1) / alone, 0.0)
+
+
+def train(counts: DataFrame, parts: int, texts: int) -> Model:
     """Build the model from packed counts; each part makes its own range of the filter."""
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = unpack(batches, {"ids": np.uint64, "counts": np.int64})
-        n = x["counts"][x["ids"] != BEGIN]
-        yield pa.RecordBatch.from_arrays([pa.array([int(v)]) for v in (n.sum(), len(n))], ["tokens", "distinct"])
-
-    n, distinct = (int(x or 0) for x in counts.filter("pair = 0").mapInArrow(totals, "tokens long, distinct long")
-                   .agg(F.sum("tokens"), F.sum("distinct")).first())
-    size = BITS // parts // 8 * 8
+        for batch in batches:
+            for one in (batch.slice(i, 1) for i in range(len(batch))):
+                x = unpack([one], {"ids": np.uint64, "counts": np.int64})
+                n = x["counts"][x["ids"] != BEGIN]
+                on, tokens_ = (np.bincount(np.searchsorted(STEPS, n, "right"), w, len(STEPS) + 1).astype(np.int64) for w in (None, n))
+                at = np.flatnonzero(on)
+                yield pa.RecordBatch.from_arrays([pa.array(one.column(3).to_pylist() * len(at), pa.int32()), *map(pa.array, (at, on[at], tokens_[at]))], ["pair", "step", "n", "tokens"])
+
+    found = counts.mapInArrow(totals, "pair int, step long, n long, tokens long").groupBy("pair", "step").agg(F.sum("n").alias("n"), F.sum("tokens").alias("tokens")).collect()
+    n, distinct = (sum(r[c] for r in found if not r.pair) for c in ("tokens", "n"))
+    # pairs are entered from the step before the least one that counts
+    firsts = 1, max(1, int(np.searchsorted(STEPS, n / FREQUENT_PAIRS)))
+    sizes = [(sum(r.n * max(0, r.step - first + 1) for r in found if r.pair == pair) * ROOM // parts // 8 + 128) * 8 for pair, first in enumerate(firsts)]
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [batch for batch in batches if len(batch)]
-        if rows:
-            x = unpack(rows, {"ids": np.uint64, "counts": np.int64})
-            keep = x["counts"] * KEPT >= n
-            words = unpack([r.filter(pa.array(r.column(3).to_numpy() == 0)) for r in rows], {"ids": np.uint64, "counts": np.int64})
-            often = (words["counts"] * FREQUENT >= n) & (words["ids"] != BEGIN)
-            bits = FrequencyFilter.segment(x["ids"][keep], x["counts"][keep], size)
-            yield pa.RecordBatch.from_arrays([rows[0].column(0)[:1], pa.array([bits.tobytes()]), pa.array([words["ids"][often].tobytes()]),
-                                              pa.array([words["counts"][often].tobytes()])], ["part", "bits", "ids", "counts"])
-
-    bits, ids, own = np.zeros(parts * size // 8, np.uint8), [], []
-    for row in counts.mapInArrow(segments, "part int, bits binary, ids binary, counts binary").toLocalIterator():
-        bits[row.part * size // 8:][: size // 8] = np.frombuffer(row.bits, np.uint8)
+        for batch in batches:
+            for one in (batch.slice(i, 1) for i in range(len(batch))):
+                x, pair = unpack([one], {"ids": np.uint64, "counts": np.int64}), one.column(3)[0].as_py()
+                often = (x["counts"] * FREQUENT >= n) & (x["ids"] != BEGIN) & (not pair)
+                enter = x["counts"] >= (STEPS[firsts[1]] if pair else 1)
+                bits = FrequencyFilter.segment(x["ids"][enter], x["counts"][enter], sizes[pair], firsts[pair])
+                yield pa.RecordBatch.from_arrays([one.column(0), one.column(3), *(pa.array([v.tobytes()]) for v in (bits, x["ids"][often], x["counts"][often]))],
+                                                 ["part", "pair", "bits", "ids", "counts"])
+
+    bits, ids, own = [np.zeros(parts * size // 8, np.uint8) for size in sizes], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for row in counts.mapInArrow(segments, "part int, pair int, bits binary, ids binary, counts binary").toLocalIterator():
+        size = sizes[row.pair] // 8
+        bits[row.pair][row.part * size:][:size] = np.frombuffer(row.bits, np.uint8)
         ids.append(np.frombuffer(row.ids, np.uint64))
         own.append(np.frombuffer(row.counts, np.int64))
-    ids, own = (np.concatenate(x) if x else np.zeros(0, t) for x, t in ((ids, np.uint64), (own, np.int64)))
-    order = np.argsort(ids)
-    return Model(FrequencyFilter(bits, parts), n, distinct, ids[order], own[order])
+    filters = (FrequencyFilter(b, parts, first) for b, first in zip(bits, firsts, strict=True))
+    return Model(*filters, n, distinct, texts, Known(np.concatenate(ids), np.concatenate(own)))
 
 
 def looked_up(docs: DataFrame, counts: DataFrame, model, parts: int) -> DataFrame:
-    """(row, logs, known): over the less frequent words of ``docs(row, text)``, sums of log10(count + 0.5) and of words seen in training."""
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, logs, known, gain) for ``docs(row, text)``: over the less frequent words, sums of log10(count + 0.5) and of
+    words seen in training; over the less frequent pairs, what they add to the score."""
+    every_pair = model.value.pairs.first == 1  # the filter has all that occur twice
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """Words with weight 0, and pairs with theirs."""
         for batch in batches:
             rows = batch.column(0).to_numpy().view(np.uint64)
             for lo, _, words in pieces(batch.column(1), True):
-                keep = model.value.frequent(words.ids) == 0
-                yield words.ids[keep], rows[lo + words.text_of_word()[keep]]
+                keep = model.value.words.counts(words.ids) == 0
+                if every_pair:
+                    yield words.ids[keep], rows[lo + words.text_of_word()[keep]], np.zeros(keep.sum(), np.float32)
+                    continue
+                ids, first, before = tokens(words)
+                pairs, weights = pair_ids(before, ids), model.value.weights(before, ids)
+                asked = np.flatnonzero((weights > 0) & (model.value.pair_counts(pairs) == 0))
+                text = np.repeat(np.arange(words.texts), np.diff(first))
+                yield (np.concatenate([words.ids[keep], pairs[asked]]), np.concatenate([rows[lo + words.text_of_word()[keep]], rows[lo + text[asked]]]),
+                       np.append(np.zeros(keep.sum(), np.float32), weights[asked].astype(np.float32)))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, rows in gathered(rare(batches), PACKED):
-            if len(ids):
-                part = part_of(ids, parts)
-                order = np.argsort(part, kind="stable")
-                ids, rows, part = ids[order], rows[order], part[order]
-                head = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (part[1:] != part[:-1])))
-                x = pack(part, parts, {"low": ids.astype(np.uint32), "high": (ids >> np.uint64(32)).astype(np.uint32)})
-                y = pack(part[head], parts, {"docs": rows[head], "runs": np.diff(np.append(head, len(ids))).astype(np.uint32)})
-                none = pa.nulls(len(x), pa.binary())
-                yield pa.RecordBatch.from_arrays([*x.columns, *y.columns[1:], none, none], ["part", "low", "high", "docs", "runs", "ids", "counts"])
+        for all_ids, all_rows, all_weights in gathered(rare(batches), PACKED):
+            for pair in (0, 1):
+                own = np.flatnonzero((all_weights > 0) == pair)
+                if len(own):
+                    part = part_of(all_ids[own], parts)
+                    order = np.lexsort((all_rows[own], part))
+                    own, part = own[order], part[order]
+                    ids, rows = all_ids[own], all_rows[own]
+                    head = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (part[1:] != part[:-1])))
+                    x = pack(part, parts, {"low": ids.astype(np.uint32), "high": (ids >> np.uint64(32)).astype(np.uint32), "weights": all_weights[own]})
+                    y = pack(part[head], parts, {"docs": rows[head], "runs": np.diff(np.append(head, len(ids))).astype(np.uint32)})
+                    none = pa.nulls(len(x), pa.binary())
+                    yield pa.RecordBatch.from_arrays([*x.columns[:3], x.column(3) if pair else none, *y.columns[1:], none, none, pa.array([pair] * len(x), pa.int32())], names)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = unpack(batches, {"low": np.uint32, "high": np.uint32, "docs": np.uint64, "runs": np.uint32, "ids": np.uint64, "counts": np.int64})
-        if len(x["docs"]):
-            ids = x["high"].astype(np.uint64) << np.uint64(32) | x["low"]
-            order = np.argsort(x["ids"])
-            known, n = np.append(x["ids"][order], np.uint64(0)), np.append(x["counts"][order], 0)
-            at = np.searchsorted(known[:-1], ids)
-            n = np.where(known[at] == ids, n[at], 0)
-            heads = np.cumsum(x["runs"], dtype=np.int64) - x["runs"]
-            yield pa.RecordBatch.from_arrays([pa.array(x["docs"].view(np.int64)), pa.array(np.add.reduceat(np.log10(n + 0.5), heads)),
-                                              pa.array(np.add.reduceat((n > 0).astype(np.int64), heads))], ["row", "logs", "known"])
-
-    columns = "part int, low binary, high binary, docs binary, runs binary, ids binary, counts binary"
+        held: tuple[list, list] = [], []
+        for batch in batches:
+            for pair in (0, 1):
+                held[pair].append(batch.filter(pa.array(batch.column(8).to_numpy() == pair)))
+        for pair in (0, 1):
+            x = unpack(held[pair], {"low": np.uint32, "high": np.uint32, "weights": np.float32, "docs": np.uint64, "runs": np.uint32, "ids": np.uint64, "counts": np.int64})
+            held[pair].clear()
+            if len(x["docs"]):
+                ids = x["high"].astype(np.uint64) << np.uint64(32) | x["low"]
+                n = Known(x["ids"], x["counts"]).counts(ids)
+                heads = np.cumsum(x["runs"], dtype=np.int64) - x["runs"]
+                none = np.zeros(len(heads))
+                logs, gain = (none, np.add.reduceat(np.log10(1 + n * x["weights"].astype(np.float64)), heads)) if pair else (np.add.reduceat(np.log10(n + 0.5), heads), none)
+                known = none.astype(np.int64) if pair else np.add.reduceat((n > 0).astype(np.int64), heads)
+                some = np.flatnonzero((gain > 0) | (not pair))
+                yield pa.RecordBatch.from_arrays([pa.array(v[some]) for v in (x["docs"].view(np.int64), logs, known, gain)], ["row", "logs", "known", "gain"])
+
+    names = ["part", "low", "high", "weights", "docs", "runs", "ids", "counts", "pair"]
     none = F.lit(None).cast("binary")
-    table = counts.filter("pair = 0").select("part", *(none.alias(c) for c in ("low", "high", "docs", "runs")), "ids", "counts")
-    found = dealt(docs.mapInArrow(asked, columns).union(table), parts).mapInArrow(answer, "row long, logs double, known long")
-    return found.groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
+    table = (counts.filter("pair = 0") if every_pair else counts).select("part", *(none.alias(c) for c in names[1:6]), "ids", "counts", "pair")
+    columns = ", ".join(f"{c} {'int' if c in ('part', 'pair') else 'binary'}" for c in names)
+    found = dealt(docs.mapInArrow(asked, columns).union(table), parts).mapInArrow(answer, "row long, logs double, known long, gain double")
+    return found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("logs", "known", "gain")))
 
 
 def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,7 +276,7 @@ def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
     ensure_checkpoint_dir(docs.sparkSession)
     parts = parts_of(docs.sparkSession)
     counts = ngram_counts(training.select(text_col), parts).checkpoint()
-    trained, ends = train(counts, parts), training.count()
+    trained = train(counts, parts, training.count())
     model = docs.sparkSession.sparkContext.broadcast(trained)
     keyed = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"), F.col(id_col))
 
@@ -238,25 +284,28 @@ def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_co
         for batch in batches:
             for lo, hi, words in pieces(batch.column(1), True):
                 ids, first, before = tokens(words)
-                n = model.value.frequent(ids)
-                n[first[1:] - 1] = ends
-                seen = (n > 0).astype(np.int64)
-                values = (np.diff(first), np.add.reduceat(seen, first[:-1]), np.add.reduceat(np.log10(n + 0.5) * ((n > 0) | (ids == END)), first[:-1]),
-                          np.add.reduceat(model.value.log_probabilities(before, ids), first[:-1]))
+                n = model.value.words.counts(ids)
+                n[first[1:] - 1] = model.value.texts
+                pairs = model.value.pair_counts(pair_ids(before, ids))
+                often, gain = np.flatnonzero(pairs), np.zeros(len(ids))
+                gain[often] = np.log10(1 + pairs[often] * model.value.weights(before[often], ids[often]))
+                values = (np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in ((n > 0).astype(np.int64), np.log10(n + 0.5) * ((n > 0) | (ids == END)), gain)))
                 own = batch.slice(lo, hi - lo)
-                yield pa.RecordBatch.from_arrays([own.column(0), own.column(2), *map(pa.array, values)], ["row", "id", "n_tokens", "often", "own_logs", "score"])
+                yield pa.RecordBatch.from_arrays([own.column(0), own.column(2), *map(pa.array, values)], ["row", "id", "n_tokens", "often", "own_logs", "own_gain"])
 
     kind = keyed.schema[2].dataType.simpleString()
-    rows = keyed.mapInArrow(score, f"row long, id {kind}, n_tokens long, often long, own_logs double, score double").checkpoint()
+    rows = keyed.mapInArrow(score, f"row long, id {kind}, n_tokens long, often long, own_logs double, own_gain double").checkpoint()
     others = looked_up(keyed.select("row", "text"), counts, model, parts)
     copies = rows.groupBy("row").agg(F.count("*").alias("copies"))  # equal rows are looked up together
-    others = others.join(copies, "row").select("row", (F.col("logs") / F.col("copies")).alias("logs"), (F.col("known") / F.col("copies")).cast("long").alias("known"))
+    others = others.join(copies, "row").select("row", *((F.col(c) / F.col("copies")).alias(c) for c in ("logs", "gain")), (F.col("known") / F.col("copies")).cast("long").alias("known"))
     scale = float(np.log10(trained.tokens + 0.5 * (trained.distinct + 1)))
     zero = F.lit(0)
-    return rows.join(others, "row", "left").select(
+    found = rows.join(others, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("often") + F.coalesce("known", zero)).alias("n_known"),
         F.lit(trained.tokens).cast("long").alias("train_tokens"),
-        (F.col("own_logs") + F.coalesce("logs", zero) - F.col("n_tokens") * scale).alias("base_score"), "score")
+        (F.col("own_logs") + F.coalesce("logs", zero) - F.col("n_tokens") * scale).alias("base_score"), (F.col("own_gain") + F.coalesce("gain", zero)).alias("gain"))
+    # a token has as many known contexts before it as there are known tokens: each text's end is as known as its beginning
+    return found.withColumn("score", F.col("base_score") + F.col("n_known") * float(np.log10(1 - PAIR)) + F.col("gain")).drop("gain")
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,25 @@ def test_baseline_is_exact_and_the_model_beats_it(spark, odd):
     assert fluency.scored(odd.limit(0), training).count() == 0
 
 
+@pytest.mark.parametrize("everywhere", [1, 1 << 26])
+def test_no_ngram_is_lost_however_few_are_known_everywhere(spark, monkeypatch, everywhere):
+    monkeypatch.setattr(fluency, "FREQUENT", everywhere)
+    monkeypatch.setattr(fluency, "FREQUENT_PAIRS", everywhere)
+    texts = ["a b c", "a b d", "c a b", "d e"]
+    count, pairs = collections.Counter(), collections.Counter()
+    for t in texts:
+        words = ["<", *t.split(), ">"]
+        count.update(words)
+        pairs.update(zip(words, words[1:], strict=False))
+    n = sum(count.values()) - len(texts)
+    for r in fluency.scored(spark.createDataFrame(enumerate([*texts, "b a x b", ""]), "doc_id long, text string"), spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        words, score = ["<", *[*texts, "b a x b", ""][r.doc_id].split(), ">"], 0.0
+        for a, b in zip(words, words[1:], strict=False):
+            alone, both = (count[b] + 0.5) / (n + 0.5 * len(count)), pairs[a, b] if pairs[a, b] > 1 else 0
+            score += math.log10(0.85 * alone + 0.15 * both / count[a] if count[a] else alone)
+        assert abs(r.score - score) < 0.05 * len(words) if everywhere == 1 else abs(r.score - score) < 1e-5
+
+
 def test_garbled_text_scores_below_clean_text(spark, small_dir):
     docs = spark.read.parquet(small_dir + "/documents.parquet").select("doc_id", "text").filter("length(text) > 200")
     # words spelt backwards and marked, made up for the test
