@@ -31,7 +31,10 @@ from pyspark.sql import types as T
 from tablewright.sources.tables import read_table
 
 SAMPLE, COPIES, STEPS = 200, 4, 100
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
+#: Only comments, scripts and styles run to the end of the page if they aren't closed; of other elements without
+#: text of the page, just the tag goes then. The head needs no end tag, so its elements are left out one by one.
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+                 r"|<(title|noscript|iframe|textarea|select)\b(?:(?!<\2\b).)*?</\2\s*>|<(template|svg)\b.*?</\3\s*>"
                  r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -85,15 +88,15 @@ def leaf_blocks(page: str) -> list[Block]:
     for found in TAG.finditer(page):
         add(page[at: found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[5] or "").lower()
         if tag == "a":
-            anchors = max(0, anchors + (-1 if found[2] else 1))
+            anchors = max(0, anchors + (-1 if found[4] else 1))
         elif tag == "br":
             texts.append(" ")
         elif tag in BLOCKS:
             end_block()
             name = "<" + tag
-            if found[2]:
+            if found[4]:
                 for i in range(len(path) - 1, -1, -1):
                     if path[i][0] == name:
                         del path[i:]
@@ -102,7 +105,7 @@ def leaf_blocks(page: str) -> list[Block]:
             elif tag not in EMPTY:
                 if path and path[-1][0] in ("<p", name if tag in ("li", "dd", "dt", "td", "th", "tr", "option") else "<p"):
                     path.pop()
-                words = [w.lower() for x in NAMES.findall(found[4] or "") for w in WORD.findall("".join(x))]
+                words = [w.lower() for x in NAMES.findall(found[6] or "") for w in WORD.findall("".join(x))]
                 path.append((name, *words))
     add(page[at:])
     end_block()

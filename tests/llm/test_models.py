@@ -104,3 +104,10 @@ def test_main_text_of_other_layouts(spark, data_root):
     rows = pages.main_texts(spark.createDataFrame([(1, page), (1, page), (2, None), (3, ""), (4, "<p")], "page_id int, html string"), model).collect()
     article = "A big title\nFirst & long paragraph of the story, which goes on for a good while.\nAnother paragraph with bold words, and so on and on."
     assert sorted((r.page_id, r.text) for r in rows)[:2] == [(1, article)] * 2 and all(not r.text for r in rows if r.page_id in (2, 3))
+
+
+@pytest.mark.parametrize("start", ["<head><title>T</title><script>'<p>'</script><body>", "<head><title>T</title>", "<svg/>", "<svg viewBox='0 0 1 1' />", "<svg>", "<select>",
+                                   "<iframe src=x>", "<noscript>", "<template>", "<textarea>", "<select><option>T</select>", "<svg><text>T</text></svg>", "<select><p></p><select>T</select>"])
+def test_text_after_elements_without_an_end_tag(start):
+    assert [b.text for b in pages.leaf_blocks(f"<html>{start}<p>The story.</p><p>Its end.</p>")] == ["The story.", "Its end."]
+    assert [b.text for b in pages.leaf_blocks("<p>The story.</p><script>var a = 1;<p>no text</p>")] == ["The story."]
