@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from tablewright.sources.tables import read_table
 
 SAMPLE, COPIES, STEPS = 200, 4, 100
+#: The model learns from at most so many blocks in a row of each page, which bounds its memory.
+STRETCH = 200
 #: Only comments, scripts and styles run to the end of the page if they aren't closed; of other elements without
 #: text of the page, just the tag goes then. The head needs no end tag, so its elements are left out one by one.
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
@@ -178,6 +180,10 @@ def fit_blocks(pages: list[str], seed: int = 5) -> BlockModel:
     """Maximise the likelihood of the labels, by gradients from the forward-backward algorithm."""
     rng, chains = random.Random(seed), []
     for found in filter(None, map(labelled, pages)):
+        if len(found[1]) > STRETCH:  # around a main block, so that both kinds and their borders occur
+            at = rng.choice(np.flatnonzero(found[1]).tolist())
+            at = min(max(0, at - rng.randrange(STRETCH)), len(found[1]) - STRETCH)
+            found = found[0][at: at + STRETCH], found[1][at: at + STRETCH]
         chains += [found, *((dressed(*found, rng), found[1]) for _ in range(COPIES))]
     weights, moves = np.zeros(len(FEATURE)), np.zeros((2, 2))
     if not chains:
@@ -231,7 +237,7 @@ def main_texts(pages: DataFrame, model: BlockModel) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page; the model learns from a sample of the pages that mark theirs."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") < 20_000))
+    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
     sample = marked.orderBy(F.xxhash64("html")).select("html").limit(SAMPLE)
     model = fit_blocks([r.html for r in sample.collect()])
     found = main_texts(pages, model)

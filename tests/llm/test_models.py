@@ -111,3 +111,11 @@ def test_main_text_of_other_layouts(spark, data_root):
 def test_text_after_elements_without_an_end_tag(start):
     assert [b.text for b in pages.leaf_blocks(f"<html>{start}<p>The story.</p><p>Its end.</p>")] == ["The story.", "Its end."]
     assert [b.text for b in pages.leaf_blocks("<p>The story.</p><script>var a = 1;<p>no text</p>")] == ["The story."]
+
+
+def test_long_pages_are_learned_from(spark, tmp_path):
+    menu, story = "<li><a href=x>Menu</a></li>" * 300, "<p>A sentence of the story that goes on for quite a while.</p>" * 400
+    rows = [(i, "u", f"<body><nav><ul>{menu}</ul></nav><article>{story}</article><footer>{i}</footer>") for i in range(8)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = pages.page_texts(spark, str(tmp_path)).collect()
+    assert len(found) == 8 and all(r.text.count("story") == 400 and "Menu" not in r.text for r in found)
