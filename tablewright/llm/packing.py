@@ -15,6 +15,7 @@ one; an empty table gives an empty result; other columns of the documents are ig
 from __future__ import annotations
 
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,30 +37,46 @@ SEQUENCE, END = 2048, 0
 OPEN, PLACED = 1024, 1 << 20
 #: Remembered words per worker, and texts tokenized at a time.
 WORDS, TEXTS = 400_000, 256
+STOPS = b".,;:!?"
 
 
 class WordTokens:
-    """Token ids of texts, for a tokenizer that never joins anything across a space.
+    """Token ids of texts, for a tokenizer that ignores letter case and never joins anything across
+    white space.
 
-    The parts between spaces are encoded once each, many at a time, and remembered.
+    Words are encoded once each, many at a time, and remembered while they are in use.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        parts = [text.split(" ") for text in texts]
-        new = list(set().union(*parts).difference(self.known))
-        if len(self.known) + len(new) > WORDS:
-            self.known, new = {}, list(set().union(*parts))
-        for i in range(0, len(new), 4096):
-            some = new[i: i + 4096]
-            self.known.update((word, np.array(found.ids, "<u4").tobytes())
-                              for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        seen = words & self.older.keys()
+        self.known.update((word, self.older[word]) for word in seen)
+        words = words - seen
+        # A letter and a stop after it are separate words to the tokenizer.
+        stopped = {word for word in words if len(word) > 1 and word[-1] in STOPS and 97 <= word[-2] <= 122}
+        alone = (words - stopped | {word[:-1] for word in stopped} | {word[-1:] for word in stopped}).difference(self.known)
+        # Words of plain letters need no normalizing and no splitting.
+        plain, merge = set(filter(bytes.isalpha, alone)), self.tokenizer.model.tokenize
+        self.known.update((word, array("I", [token.id for token in merge(word.decode())]).tobytes()) for word in plain)
+        others = list(alone - plain)
+        for i in range(0, len(others), 4096):
+            found = self.tokenizer.encode_batch_fast([word.decode() for word in others[i: i + 4096]], add_special_tokens=False)
+            self.known.update((word, array("I", x.ids).tobytes()) for word, x in zip(others[i: i + 4096], found, strict=True))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in stopped)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text as 32-bit integers."""
+        parts = [text.lower().split() for text in texts]
+        words = set().union(*parts)
+        if len(self.known) > WORDS:
+            self.known, self.older = {}, self.known
+        self._learn(words.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, part)) for part in parts]
 
 
 @lru_cache(maxsize=1)
@@ -78,7 +95,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE, id_c
         for batch in batches:
             for lo in range(0, len(batch), TEXTS):
                 part = batch.slice(lo, TEXTS)
-                coded = [ids + closing for ids in own.encode([text or "" for text in part.column(1).to_pylist()])]
+                coded = [ids + closing for ids in own.encode(part.column(1).cast(pa.binary()).fill_null(b"").to_pylist())]
                 counts = np.array([-(-len(ids) // (4 * longest)) for ids in coded])
                 piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
                 cut = [ids[at: at + 4 * longest] for ids in coded for at in range(0, len(ids), 4 * longest)]

@@ -21,7 +21,7 @@ def test_pieces_are_the_tokens_of_whole_texts(spark, vocabulary):
     plain = Tokenizer.from_file(vocabulary)
     plain.encode_special_tokens = True
     rng = random.Random(3)
-    odd = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "The", "é", "́", "ΟΔΟΣ", "İ", "你好", "😀", "12", "'s", "!!", "<|endoftext|>", "</w>"]
+    odd = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "The", "é", "́", "ΟΔΟΣ", "I\u0307", "İ", "Word.", "word?!", "é.", "...", "你好", "😀", "12", "'s", "!!", "<|endoftext|>", "</w>"]
     texts = [None, "", "   ", "word " * 700, "x" * 5000, *("".join(rng.choices(odd, k=rng.randrange(12))) for _ in range(800))]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     found = {}
@@ -74,5 +74,5 @@ def test_documents_are_packed_with_checksums_of_their_ids(spark, small_dir, voca
     assert {r.doc_id for r in rows} == set(texts)
     own = packing.WordTokens(vocabulary)
     for r in rows:
-        ids = own.encode([texts[r.doc_id] or ""])[0] + bytes(4)
+        ids = own.encode([(texts[r.doc_id] or "").encode()])[0] + bytes(4)
         assert r.ids_crc32 == zlib.crc32(ids[4 * r.start: 4 * (r.start + r.length)])
