@@ -28,6 +28,7 @@ from tablewright.operators.snapshot import (
 )
 from tablewright.plans.history import run_history
 from tablewright.plans.runs import batch_ids
+from tablewright.plans.segments import SegmentedTable, load_batches
 from tablewright.plans.warehouse import Warehouse
 
 MEMBER_HISTORY = "member_history"
@@ -217,13 +218,8 @@ def string_as_time_signup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """``members_latest``: the extracts applied in order by delete-then-insert on ``member_id``."""
-    from tablewright.plans.runs import apply_batches
-    wh = Warehouse.for_run(spark, "members_latest")
-
-    def step(current, batch, _k):
-        return batch if current is None else incremental_upsert(current, batch, MEMBER_KEY)
-
-    return apply_batches(wh, "members_latest", member_extracts(spark, data_dir), "extract_no", step)
+    table = SegmentedTable(Warehouse.for_run(spark, "members_latest"), "members_latest")
+    return load_batches(table, member_extracts(spark, data_dir), "extract_no", MEMBER_KEY)
 
 
 def email_key():

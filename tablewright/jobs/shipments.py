@@ -29,7 +29,6 @@ from tablewright.operators.quality import data_test_singular
 from tablewright.operators.snapshot import TimestampStrategy, key_is_null
 from tablewright.plans.partitioned import create_partitioned, partitioned_upsert
 from tablewright.plans.runs import (
-    apply_batches,
     batch_ids,
     full_refresh,
     guarded_replace,
@@ -37,6 +36,7 @@ from tablewright.plans.runs import (
     materialize_table,
     materialize_view,
 )
+from tablewright.plans.segments import SegmentedTable, load_batches
 from tablewright.plans.warehouse import Warehouse
 from tablewright.sources.tables import read_source
 
@@ -90,10 +90,6 @@ def open_shipments_sql(table: str) -> str:
 
 
 # ----------------------------------------------------------- stored runs
-def _upsert_step(current, batch, _bid):
-    return batch if current is None else incremental_upsert(current, batch, LINE_KEY)
-
-
 class StopRequested(RuntimeError):
     """Raised by a stop hook to interrupt a run, as a crash would."""
 
@@ -102,17 +98,13 @@ def run_shipments_current(wh: Warehouse, source: DataFrame, stop_in_batch=None)
     """Apply every batch to ``shipments_current`` by delete-then-insert on the line key.
 
     ``stop_in_batch`` interrupts the run inside that batch, after its rows are
-    built but before they are published, the way a crash would.
+    written but before they take effect, the way a crash would.
     """
-    step = _upsert_step
-    if stop_in_batch is not None:
-        def step(current, batch, bid):
-            new = _upsert_step(current, batch, bid)
-            if bid == stop_in_batch:
-                wh.stage(SHIPMENTS_CURRENT, new, f"b{bid}-interrupted")
-                raise StopRequested(f"stopped inside batch {bid}")
-            return new
-    return apply_batches(wh, SHIPMENTS_CURRENT, source, "batch_id", step)
+    def stop(batch):
+        if batch == stop_in_batch:
+            raise StopRequested(f"stopped inside batch {batch}")
+
+    return load_batches(SegmentedTable(wh, SHIPMENTS_CURRENT), source, "batch_id", LINE_KEY, before_commit=stop)
 
 
 def incremental_upsert_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,50 +130,43 @@ def incremental_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFr
     return run_shipments_current(wh, source)
 
 
-def incremental_append_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``shipments_log``: every batch appended in order, none twice.
+def reclaim_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same load, swept after every batch: rows of the table, and rows still stored beside it.
 
-    The applied batches are known from the table itself: the greatest
-    ``batch_id`` it holds (read from Parquet footers), so a restart skips them.
+    What a batch replaced stays until the next one, for readers still running.
     """
-    wh = Warehouse.for_run(spark, "log")
-    source = shipments(spark, data_dir)
-    name = "shipments_log"
-    for bid in batch_ids(source, "batch_id"):
-        batch = source.filter(F.col("batch_id") == F.lit(bid))
-        if wh.kind(name) is None:
-            wh.replace(name, batch, f"b{bid}")
-            continue
-        applied = wh.read(name).agg(F.max("batch_id")).first()[0]
-        if applied is not None and bid <= applied:
-            continue
-        wh.append(name, batch)
-    return wh.read(name)
+    table = SegmentedTable(Warehouse.for_run(spark, "reclaimed"), SHIPMENTS_CURRENT)
+    report = []
+
+    def sweep(batch):
+        table.sweep()
+        live = table.read().count()
+        report.append((batch, live, table.stored_rows() - live))
+
+    load_batches(table, shipments(spark, data_dir), "batch_id", LINE_KEY, after_batch=sweep)
+    return spark.createDataFrame(report, "batch_id bigint, live_rows bigint, superseded_rows bigint")
+
+
+def incremental_append_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``shipments_log``: every batch appended in order, each taking effect once and as a whole."""
+    table = SegmentedTable(Warehouse.for_run(spark, "log"), "shipments_log")
+    return load_batches(table, shipments(spark, data_dir), "batch_id")
 
 
 def incremental_new_rows_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shipments_feed`` as an incremental model filtering on ``updated_at``.
 
-    Each run's model selects the batch's rows newer than anything already in
-    the table (the table's greatest ``updated_at``, read from Parquet footers)
-    and appends them; late rows are dropped for good. Re-running a batch appends
-    nothing, since the watermark only grows, so a restart is harmless.
+    Of each later batch only the rows newer than anything in the table are appended; late rows are
+    dropped for good. The newest rows came with the last batch that added any, so only that part
+    of the table is read for the greatest ``updated_at``.
     """
-    from tablewright.plans.runs import incremental_run
-    wh = Warehouse.for_run(spark, "feed")
-    source = shipments(spark, data_dir)
-    name = "shipments_feed"
-    for bid in batch_ids(source, "batch_id"):
-        batch = source.filter(F.col("batch_id") == F.lit(bid))
+    table = SegmentedTable(Warehouse.for_run(spark, "feed"), "shipments_feed")
 
-        def newer_rows(current, batch=batch):
-            if current is None:
-                return batch
-            watermark = current.agg(F.max("updated_at")).first()[0]
-            return batch if watermark is None else batch.filter(F.col("updated_at") > ntz_literal(watermark))
+    def newer(batch):
+        watermark = table.newest().agg(F.max("updated_at")).first()[0]
+        return batch if watermark is None else batch.filter(F.col("updated_at") > ntz_literal(watermark))
 
-        incremental_run(wh, name, newer_rows, tag=f"b{bid}")
-    return wh.read(name)
+    return load_batches(table, shipments(spark, data_dir), "batch_id", select=newer)
 
 
 def full_refresh_shipments_current(spark: SparkSession, data_dir: str) -> DataFrame:
