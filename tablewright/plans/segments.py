@@ -47,6 +47,7 @@ class SegmentedTable:
         self.wh, self.name = wh, name
         self.segments = f"{name}__segments"
         self.q = wh.qualified(self.segments)
+        self._tidy = False  # whether the catalog knows all files, as no write has stopped
 
     # ----------------------------------------------------------------- state
     def _view_text(self) -> str | None:
@@ -90,8 +91,10 @@ class SegmentedTable:
         replaced stay for its readers, unless ``state_before`` is false."""
         if self.wh.kind(self.segments) is None:
             return
-        # Also finds files of a stopped write that the catalog does not know yet.
-        self.wh.spark.sql(f"ALTER TABLE {self.q} RECOVER PARTITIONS")
+        if not self._tidy:
+            # Finds files of a stopped write that the catalog does not know yet.
+            self.wh.spark.sql(f"ALTER TABLE {self.q} RECOVER PARTITIONS")
+            self._tidy = True
         self._drop(self._stored() - self.live() - (set(_REPLACED.findall(self._view_text() or "")) if state_before else set()))
 
     def stored_rows(self) -> int:
@@ -144,7 +147,9 @@ class SegmentedTable:
         if touched:
             successor = F.concat(F.lit(_number(batch)), F.substring(SEGMENT, _DIGITS + 1, _DIGITS + 2), F.lit(uuid.uuid4().hex[:8]))
             new = delete_by_keys(self._rows(touched), rows, unique_key).withColumn(SEGMENT, successor).unionByName(new)
+        self._tidy = False
         self._write(new)
+        self._tidy = True
         if before_commit is not None:
             before_commit()
         self._commit(batch, rows.columns, touched)
@@ -156,7 +161,7 @@ class SegmentedTable:
         if not live:
             return set()
         keys = {f"__key{i}": k for i, k in enumerate(key_columns(unique_key))}
-        wanted = rows.select(*[k.alias(n) for n, k in keys.items()]).dropna().dropDuplicates()
+        wanted = rows.select(*[k.alias(n) for n, k in keys.items()])
         stored = self._rows(live).select(SEGMENT, *[k.alias(n) for n, k in keys.items()])
         return {r[0] for r in stored.join(wanted, list(keys), "left_semi").select(SEGMENT).distinct().collect()}
 
