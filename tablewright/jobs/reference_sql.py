@@ -115,7 +115,7 @@ s2 AS (SELECT DISTINCT {_MEMBER_LIST} FROM member_extracts WHERE extract_no = 2)
 SELECT h.* REPLACE (
   coalesce(h.scd_valid_to,
            (SELECT min(s2.updated_at) FROM s2 WHERE s2.member_id = h.member_id
-              AND s2.updated_at > h.scd_valid_from)) AS scd_valid_to)
+              AND s2.updated_at > (SELECT max(o.scd_valid_from) FROM h o WHERE o.member_id = s2.member_id))) AS scd_valid_to)
 FROM h
 """
 
@@ -123,17 +123,19 @@ FROM h
 MEMBER_CHANGES_SQL = f"""
 WITH h AS ({MEMBER_HISTORY_INIT_SQL}),
 s2 AS (SELECT DISTINCT {_MEMBER_LIST} FROM member_extracts WHERE extract_no = 2),
-o AS (SELECT member_id, scd_id, scd_valid_from FROM h WHERE scd_valid_to IS NULL AND member_id IS NOT NULL)
+o AS (SELECT member_id, scd_id, scd_valid_from FROM h WHERE scd_valid_to IS NULL AND member_id IS NOT NULL),
+later AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY updated_at) AS place FROM s2
+          WHERE updated_at > (SELECT max(o.scd_valid_from) FROM o WHERE o.member_id = s2.member_id))
 SELECT 'insert' AS change_type, {_MEMBER_LIST},
        {_hash(["CAST(member_id AS VARCHAR)", _ts_text("updated_at")])} AS scd_id,
        updated_at AS scd_updated_at, updated_at AS scd_valid_from, CAST(NULL AS TIMESTAMP) AS scd_valid_to
 FROM s2
 WHERE member_id IS NULL
    OR NOT EXISTS (SELECT 1 FROM o WHERE o.member_id = s2.member_id)
-   OR EXISTS (SELECT 1 FROM o WHERE o.member_id = s2.member_id AND o.scd_valid_from < s2.updated_at)
+   OR updated_at > (SELECT max(o.scd_valid_from) FROM o WHERE o.member_id = s2.member_id)
 UNION ALL
 SELECT 'update', {", ".join("s2." + c for c in MEMBER_COLUMNS)}, o.scd_id, s2.updated_at, s2.updated_at, s2.updated_at
-FROM s2 JOIN o ON o.member_id = s2.member_id AND o.scd_valid_from < s2.updated_at
+FROM later s2 JOIN o ON o.member_id = s2.member_id AND s2.place = 1
 """
 
 # History after the first two extracts: the closed history plus the inserts.
@@ -507,3 +509,35 @@ FROM ({DUPLICATE_ACCOUNT_CODES_SQL}) d
 
 # The raw shipment rows, unchanged.
 SHIPMENTS_RAW_SQL = "SELECT * FROM shipment_batches"
+
+# Distinct members per tier at the start of every day of the first quarter of 2024.
+MEMBERS_PER_TIER_DAILY_SQL = f"""
+SELECT CAST(d.day AS DATE) AS day, h.tier, count(DISTINCT h.member_id) AS members
+FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-03-31', INTERVAL 1 DAY) d(day)
+JOIN ({MEMBER_HISTORY_TIMESTAMP_SQL}) h
+  ON h.scd_valid_from <= d.day AND (h.scd_valid_to IS NULL OR h.scd_valid_to > d.day)
+WHERE h.member_id IS NOT NULL GROUP BY ALL
+"""
+
+# Rows older than an earlier extract's row of the member, with the version open before their run.
+MEMBER_LATE_ROWS_SQL = f"""
+WITH rows AS (SELECT DISTINCT extract_no, {_MEMBER_LIST} FROM member_extracts WHERE member_id IS NOT NULL),
+late AS (SELECT r.*, (SELECT max(e.updated_at) FROM rows e WHERE e.member_id = r.member_id AND e.extract_no < r.extract_no) AS newest
+         FROM rows r)
+SELECT l.extract_no, l.member_id, l.updated_at AS late_updated_at,
+       {_hash(["CAST(l.member_id AS VARCHAR)", _ts_text("l.newest")])} AS kept_scd_id, l.newest AS kept_valid_from,
+       NOT EXISTS (SELECT 1 FROM ({MEMBER_HISTORY_TIMESTAMP_SQL}) h WHERE h.member_id = l.member_id AND h.scd_valid_from = l.newest
+         AND {" AND ".join(f"h.{c} IS NOT DISTINCT FROM l.{c}" for c in MEMBER_COLUMNS if c not in ("member_id", "updated_at"))}) AS values_differ
+FROM late l WHERE l.updated_at < l.newest
+"""
+
+# Price of every current line by plain lookup in the views "lines" and "rates".
+FEE_AUDIT_SQL = """
+SELECT *, fee - list_price AS fee_difference FROM (SELECT l.shipment_id, l.line_no, l.fee,
+       (SELECT r.price FROM rates r
+        WHERE r.depot_code = l.depot_code AND r.carrier = l.carrier AND r.service_level = l.service_level AND r.currency = l.currency
+          AND r.weight_from_kg <= l.weight_kg AND (r.weight_to_kg IS NULL OR l.weight_kg < r.weight_to_kg)
+          AND r.valid_from <= CAST(l.updated_at AS DATE) AND r.price IS NOT NULL
+        ORDER BY r.valid_from DESC, r.price LIMIT 1) AS list_price
+FROM (SELECT DISTINCT * FROM lines) l)
+"""

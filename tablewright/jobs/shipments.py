@@ -286,11 +286,12 @@ def snapshot_shipment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of shipment lines, one snapshot run per load batch.
 
     Changes are detected by ``updated_at``; late rows (not newer than the open
-    version) are ignored. The history is written after every run.
+    version) are ignored, and different rows for one line fail the run. The history
+    is written after every run.
     """
     from tablewright.plans.history import run_history
     wh = Warehouse.for_run(spark, "line_history")
-    strategy = TimestampStrategy(LINE_KEY, "updated_at")
+    strategy = TimestampStrategy(LINE_KEY, "updated_at", one_row_per_key=True)
     src = shipments(spark, data_dir)
     return run_history(wh, "shipment_line_history", src, "batch_id", lambda _k: strategy,
                        source_for=lambda k: src.filter(F.col("batch_id") == F.lit(k)))

@@ -10,13 +10,16 @@ A history holds the source columns plus four columns:
 A run compares a source against the *open* versions: a new key opens a
 version, a changed key closes its open version at the new start time and opens
 another, a key that left the source stays open, and a NULL key (or a key with a
-NULL part) opens a new version on every run. Two different source rows for one
-non-NULL key fail the run.
+NULL part) opens a new version on every run.
 
-The change test is a strategy: :class:`TimestampStrategy` compares an
-``updated_at`` column with the open version's start; :class:`CheckStrategy`
-compares chosen columns (NULL equal to NULL) and stamps versions with the run
-time.
+The change test is a strategy: :class:`TimestampStrategy` compares a change time
+with the open version's start; :class:`CheckStrategy` compares chosen columns
+(NULL equal to NULL) and stamps versions with the run time.
+
+A source may hold different rows for one non-NULL key. By change time, each row
+later than all open versions of its key opens a version, and these end where the
+earliest of the new ones starts. A strategy with ``one_row_per_key`` fails such a
+run instead; a check strategy always does, as nothing orders the rows.
 
 Plan shape per run: the source is reduced to one row per key with a partial
 (map-side) aggregate, which is skew-proof even when one key is hot; the open
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tablewright.functions.scalars import hash_key, ntz_literal
+from tablewright.operators.incremental import KeySpec, key_columns
 
 SCD_COLUMNS = ["scd_id", "scd_updated_at", "scd_valid_from", "scd_valid_to"]
 CHANGE_TYPE = "change_type"
@@ -47,23 +51,29 @@ def _keys(unique_key) -> list[str]:
 
 @dataclass
 class TimestampStrategy:
-    """A row changed when its ``updated_at`` is later than the open version's start."""
+    """A row changed when its change time is later than the open version's start.
 
-    unique_key: str | list[str]
-    updated_at: str = "updated_at"
+    The key is one or more column names or expressions, the change time a name or an expression.
+    Expressions may use source columns only. ``one_row_per_key`` refuses sources with
+    different rows for one key; it needs column names as key.
+    """
+
+    unique_key: KeySpec
+    updated_at: str | Column = "updated_at"
+    one_row_per_key: bool = False
 
     @property
     def keys(self) -> list[str]:
         return _keys(self.unique_key)
 
     def valid_from(self, source: DataFrame) -> Column:
-        return F.col(self.updated_at)
+        return F.col(self.updated_at) if isinstance(self.updated_at, str) else self.updated_at
 
     def valid_from_type(self, source: DataFrame):
-        return source.schema[self.updated_at].dataType
+        return source.select(self.valid_from(source)).schema[0].dataType
 
     def changed(self, source: DataFrame, open_prefix: str) -> Column:
-        return F.coalesce(F.col(f"{open_prefix}scd_valid_from") < F.col(self.updated_at), F.lit(False))
+        return F.coalesce(F.col(f"{open_prefix}scd_valid_from") < self.valid_from(source), F.lit(False))
 
     def compared_columns(self, source: DataFrame) -> list[str]:
         return []
@@ -83,6 +93,7 @@ class CheckStrategy:
     unique_key: str | list[str]
     check_cols: list[str] | str = "all"
     run_at: _dt.datetime | None = None
+    one_row_per_key = True
 
     @property
     def keys(self) -> list[str]:
@@ -112,16 +123,16 @@ class CheckStrategy:
         return reduce(lambda a, b: a | b, diffs, F.lit(False))
 
 
-def key_is_null(keys: list[str]) -> Column:
+def key_is_null(keys: KeySpec) -> Column:
     """True when any key part is NULL: such a key never matches another."""
-    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return reduce(lambda a, b: a | b, [k.isNull() for k in key_columns(keys)])
 
 
 def _version_columns(source: DataFrame, strategy, start: Column, end: Column) -> list[Column]:
-    keys = strategy.keys
-    types = [source.schema[k].dataType for k in keys] + [strategy.valid_from_type(source)]
+    keys = key_columns(strategy.unique_key)
+    types = [f.dataType for f in source.select(*keys, start).schema]
     return [
-        hash_key(*[F.col(k) for k in keys], start, types=types).alias("scd_id"),
+        hash_key(*keys, start, types=types).alias("scd_id"),
         start.alias("scd_updated_at"),
         start.alias("scd_valid_from"),
         end.alias("scd_valid_to"),
@@ -153,6 +164,59 @@ def one_row_per_key(source: DataFrame, keys: list[str]) -> DataFrame:
     return checked
 
 
+def _as_versions(source: DataFrame, strategy) -> DataFrame:
+    """Every distinct source row as an open version."""
+    end = F.lit(None).cast(strategy.valid_from_type(source))
+    return source.dropDuplicates().select("*", *_version_columns(source, strategy, strategy.valid_from(source), end))
+
+
+def _matched_by_time(open_versions: DataFrame, rows: DataFrame, unique_key: KeySpec) -> DataFrame:
+    """Open versions (column ``old``) and source rows as versions (``new``) of non-NULL keys, one per row.
+
+    ``opens`` says whether a source row is later than every open version of its key, or the first of
+    it; ``successor`` is the earliest row that follows a key's open versions. All rows of a key meet
+    once, in one shuffle, however many there are.
+    """
+    keys = {f"key{i}": k for i, k in enumerate(key_columns(unique_key))}
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        record = F.struct("scd_valid_from", F.struct(*df.columns).alias("row")).alias(name)
+        return df.select(*[k.alias(n) for n, k in keys.items()], record)
+
+    same_key = Window.partitionBy(*keys)
+    both = keyed(open_versions, "old").unionByName(keyed(rows, "new"), allowMissingColumns=True).withColumns({
+        "known": F.count("old").over(same_key) > 0, "latest": F.max("old.scd_valid_from").over(same_key)})
+    later = F.coalesce(F.col("new.scd_valid_from") > F.col("latest"), F.lit(False))
+    both = both.withColumn("opens", F.col("new").isNotNull() & (~F.col("known") | later))
+    return both.withColumn("successor", F.min(F.when(F.col("opens") & F.col("known"), F.col("new"))).over(same_key)).select(
+        F.col("old.row").alias("old"), F.col("new.row").alias("new"), "opens", F.col("successor.row").alias("successor"))
+
+
+def _changes_by_time(history: DataFrame, source: DataFrame, strategy) -> DataFrame:
+    """The change set by change time; a closed version's update carries the row that follows it."""
+    key, rows = strategy.unique_key, _as_versions(source, strategy)
+    both = _matched_by_time(history.filter(F.col("scd_valid_to").isNull() & ~key_is_null(key)), rows.filter(~key_is_null(key)), key)
+    start = F.col("successor.scd_valid_from")
+    update = F.col("successor").withField("scd_id", F.col("old.scd_id")).withField("scd_valid_to", start)
+    closes = F.col("old").isNotNull() & F.col("successor").isNotNull()
+    changes = both.select(F.when(closes, "update").when(F.col("opens"), "insert").alias(CHANGE_TYPE),
+                          F.when(closes, update).otherwise(F.col("new")).alias("row")).filter(F.col(CHANGE_TYPE).isNotNull())
+    return changes.select(CHANGE_TYPE, "row.*").unionByName(rows.filter(key_is_null(key)).select(F.lit("insert").alias(CHANGE_TYPE), "*"))
+
+
+def _merge_by_time(history: DataFrame, source: DataFrame, strategy) -> DataFrame:
+    """The history after a run by change time."""
+    key, columns = strategy.unique_key, history.columns
+    is_open = F.col("scd_valid_to").isNull() & ~key_is_null(key)
+    rows = _as_versions(source, strategy)
+    rows = rows.select(*[(F.col(c) if c in rows.columns else F.lit(None).cast(history.schema[c].dataType)).alias(c) for c in columns])
+    both = _matched_by_time(history.filter(is_open), rows.filter(~key_is_null(key)), key)
+    version = F.when(F.col("opens"), F.col("new")).when(
+        F.col("old").isNotNull(), F.col("old").withField("scd_valid_to", F.col("successor.scd_valid_from")))
+    merged = both.select(version.alias("row")).filter(F.col("row").isNotNull()).select("row.*")
+    return history.filter(~is_open).unionByName(merged).unionByName(rows.filter(key_is_null(key)))
+
+
 def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFrame:
     """The change set a source makes to a history.
 
@@ -160,6 +224,8 @@ def snapshot_changes(history: DataFrame, source: DataFrame, strategy) -> DataFra
     key. ``update`` rows carry the new source values, the start time as both
     start and end, and the ``scd_id`` of the open version they close.
     """
+    if not strategy.one_row_per_key:
+        return _changes_by_time(history, source, strategy)
     keys = strategy.keys
     src_cols = source.columns
     prefix = "_open_"
@@ -214,13 +280,12 @@ def _flag_first_open(open_versions: DataFrame, keys: list[str], prefix: str) ->
     return open_versions.select("*", (F.row_number().over(order) == 1).alias("__first"))
 
 
-def snapshot_close(history: DataFrame, changes: DataFrame, keys: list[str] | str) -> DataFrame:
+def snapshot_close(history: DataFrame, changes: DataFrame, keys: KeySpec) -> DataFrame:
     """Set the end of every open version named by an ``update`` row (match on ``scd_id``).
 
     Closed versions and NULL-key versions pass through untouched; only open
     versions meet the (much smaller) update rows.
     """
-    keys = _keys(keys)
     updates = (changes.filter(F.col(CHANGE_TYPE) == "update")
                .groupBy(F.col("scd_id").alias("_u_id")).agg(F.min("scd_valid_to").alias("_u_to")))
     is_open = F.col("scd_valid_to").isNull() & ~key_is_null(keys)
@@ -266,8 +331,10 @@ def evolve_history(history: DataFrame, source: DataFrame) -> tuple[DataFrame, Da
 
 
 def snapshot_first_run(source: DataFrame, strategy) -> DataFrame:
-    """The first run of a history: like :func:`snapshot_init`, but two different
-    rows for one non-NULL key fail the run, as in every later run."""
+    """The first run of a history: :func:`snapshot_init`, unless the strategy refuses
+    different rows for one non-NULL key."""
+    if not strategy.one_row_per_key:
+        return snapshot_init(source, strategy)
     keys = strategy.keys
     src = one_row_per_key(source, keys).filter(F.col("__src")).select(*source.columns).unionByName(
         source.filter(key_is_null(keys)).dropDuplicates())
@@ -284,6 +351,8 @@ def snapshot_merge(history: DataFrame, source: DataFrame, strategy) -> DataFrame
     in one full outer join on the key, which closes and opens versions in the
     same step; closed and NULL-key versions are never shuffled.
     """
+    if not strategy.one_row_per_key:
+        return _merge_by_time(history, source, strategy)
     keys = strategy.keys
     hist_cols = history.columns
     src_cols = source.columns
@@ -328,6 +397,7 @@ def snapshot_step(history: DataFrame | None, source: DataFrame, strategy) -> Dat
     """One snapshot run: create on the first run, else evolve the layout and merge."""
     if history is None:
         return snapshot_first_run(source, strategy)
+    strategy = strategy.for_source(source)
     hist, src = evolve_history(history, source)
     return snapshot_merge(hist, src, strategy)
 

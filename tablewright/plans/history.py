@@ -66,6 +66,10 @@ class HistoryTable:
         """The versions a run can change (partition-pruned to one folder)."""
         return self.wh.read(self.name).filter(F.col(SEGMENT) == OPEN).drop(SEGMENT)
 
+    def written_by(self, run: int) -> DataFrame:
+        """What the last run wrote: the open versions and those that it closed."""
+        return self.wh.read(self.name).filter(F.col(SEGMENT).isin(OPEN, closed_segment(run))).drop(SEGMENT)
+
     def _partition_location(self, segment: str) -> str | None:
         rows = self.wh.spark.sql(
             f"DESCRIBE TABLE EXTENDED {self.q} PARTITION ({_quote(SEGMENT)} = '{segment}')").collect()

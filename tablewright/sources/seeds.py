@@ -66,7 +66,9 @@ def _parse(text: Column, data_type: DataType) -> Column:
         return F.try_to_date(text, DATE_FORMAT)
     if isinstance(data_type, DecimalType):  # a value with more decimals than the type keeps does not parse
         value = text.try_cast(data_type)
-        return F.when(~text.rlike(rf"\.\d{{{data_type.scale}}}\d*[1-9]"), value)
+        whole = data_type.precision - data_type.scale
+        same = value == text.try_cast(DecimalType(38, 38 - whole))  # digits written with an exponent count too
+        return F.when(same & ~text.rlike(rf"\.\d{{{data_type.scale}}}\d*[1-9]"), value)
     return text.try_cast(data_type)
 
 

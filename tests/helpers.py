@@ -50,3 +50,20 @@ def sql_bag(con, sql, cols):
     names = [d[0] for d in cur.description]
     rows = [dict(zip(names, r)) for r in cur.fetchall()]
     return bag(rows, cols)
+
+
+def plain_history(extracts, key, change_time):
+    """Member history by its definition: versions as [key, row, start, end], run by run."""
+    history = []
+    for k in sorted({r.extract_no for r in extracts}):
+        source = {tuple(r)[2:]: r for r in extracts if r.extract_no == k}
+        opened = []
+        for value in {key(r) for r in source.values()}:
+            rows = [(row, change_time(r)) for row, r in source.items() if key(r) == value]
+            before = [v for v in history if value is not None and v[0] == value and v[3] is None]
+            new = [(row, t) for row, t in rows if all(t > v[2] for v in before)]
+            for version in before if new else []:
+                version[3] = min(t for _, t in new)
+            opened += [[value, row, t, None] for row, t in new]
+        history += opened
+    return history

@@ -1,13 +1,11 @@
 """Jobs on the small tables with NULLs, repeated rows and repeated keys."""
 
-import os
-
 import pytest
 
 from tablewright.jobs import accounts, members, shipments
 from tablewright.jobs import reference_sql as sql
 
-from .helpers import duck, spark_bag, sql_bag
+from .helpers import duck, plain_history, spark_bag, sql_bag
 
 CASES = [
     (shipments.incremental_upsert_shipments, sql.SHIPMENTS_CURRENT_SQL),
@@ -28,20 +26,20 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(data_root):
-    path = os.path.join(data_root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd tables next to the scale folders")
-    return path
-
-
 @pytest.mark.parametrize("job, reference", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, job, reference):
     df = job(spark, odd_dir)
     assert spark_bag(df) == sql_bag(duck(odd_dir), reference, df.columns)
 
 
-def test_snapshot_runs_refuse_conflicting_rows_for_one_key(spark, odd_dir):
-    with pytest.raises(Exception, match="different rows for one key"):
-        members.snapshot_members_timestamp(spark, odd_dir).collect()
+def test_member_history_with_different_rows_for_one_key(spark, odd_dir):
+    extracts = spark.read.parquet(f"{odd_dir}/member_extracts.parquet").collect()
+    versions = plain_history(extracts, lambda r: r.member_id, lambda r: r.updated_at)
+    found = members.snapshot_members_timestamp(spark, odd_dir).collect()
+    assert sorted(((*v[1], v[2], v[3]) for v in versions), key=repr) == sorted(((*r[:9], r.scd_valid_from, r.scd_valid_to) for r in found), key=repr)
+
+
+def test_runs_without_an_order_refuse_different_rows_for_one_key(spark, odd_dir):
+    for job in (members.snapshot_members_check_cols, shipments.snapshot_shipment_lines):
+        with pytest.raises(Exception, match="different rows for one key"):
+            job(spark, odd_dir).collect()

@@ -21,7 +21,7 @@ def test_snapshot_merge_shuffles_each_input_once(spark, wh):
     # Source: copies collapse (1) and rows meet by key (1); open versions by key (1);
     # NULL-key rows collapse (1). The windows and the join reuse the key exchanges.
     assert text.count("Exchange") <= 4
-    assert "FullOuter" in text
+    assert "Join" not in text
 
 
 def test_check_constraint_reaches_the_scan(spark, wh):

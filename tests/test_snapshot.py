@@ -70,8 +70,8 @@ def test_check_strategy_treats_null_as_equal(spark):
     assert h2.count() == 1
 
 
-def test_conflicting_rows_for_one_key_fail_the_run(spark):
-    strategy = TimestampStrategy("id", "updated_at")
+def test_conflicting_rows_for_one_key_fail_the_run_on_request(spark):
+    strategy = TimestampStrategy("id", "updated_at", one_row_per_key=True)
     h1 = snapshot_step(None, spark.createDataFrame(RUN1, SCHEMA), strategy)
     bad = spark.createDataFrame([(1, "x", D[3]), (1, "y", D[3])], SCHEMA)
     with pytest.raises(Exception, match="different rows for one key"):
