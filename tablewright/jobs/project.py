@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,36 +20,25 @@ from tablewright.jobs.shipments import (
     open_shipments_sql,
     run_shipments_current,
 )
-from tablewright.operators.quality import data_test_verdict, failing_rows
+from tablewright.functions.scalars import ntz_literal
+from tablewright.operators.quality import Rule, rule_suite
+from tablewright.plans.runs import incremental_run
 from tablewright.plans.warehouse import Warehouse
 from tablewright.sources.tables import read_table
 
 
-def rule_verdicts(rules: DataFrame, table: callable) -> DataFrame:
+def rule_verdicts(rules: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
     """One verdict row per data-test rule.
 
-    Rules are configuration (a short table of tests), so they are read on the
-    driver; every test itself runs on Spark, and all verdicts come back as one
-    union.
+    Rules are configuration (a short table of tests), so they are read on the driver.
     """
-    parts = []
-    for r in rules.orderBy("rule_id").collect():
-        df = table(r["table_name"])
-        values = parent = parent_column = None
-        if r["test_kind"] == "accepted_values":
-            values = [v for v in (r["argument"] or "").split(",")]
-        if r["test_kind"] == "relationships":
-            parent_table, parent_column = (r["argument"] or "").split(".", 1)
-            parent = table(parent_table)
-        failing = failing_rows(df, r["test_kind"], r["column_name"], values, parent, parent_column)
-        verdict = data_test_verdict(failing, "count(*)", r["warn_if"], r["error_if"], r["fail_limit"])
-        parts.append(verdict.select(F.lit(r["rule_id"]).cast("bigint").alias("rule_id"),
-                                    F.col("failures").cast("bigint").alias("failures"),
-                                    "should_warn", "should_error"))
-    if not parts:
-        return rules.sparkSession.createDataFrame(
-            [], "rule_id bigint, failures bigint, should_warn boolean, should_error boolean")
-    return reduce(DataFrame.unionByName, parts)
+    parsed = [Rule(r["rule_id"], r["table_name"], r["column_name"], r["test_kind"],
+                   (r["argument"] or "").split(",") if r["test_kind"] == "accepted_values" else None,
+                   tuple((r["argument"] or "").split(".", 1)) if r["test_kind"] == "relationships" else None,
+                   r["warn_if"], r["error_if"], r["fail_limit"]) for r in rules.collect()]
+    if not parsed:
+        return rules.sparkSession.createDataFrame([], "rule_id bigint, failures bigint, should_warn boolean, should_error boolean")
+    return rule_suite(parsed, table)
 
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +46,36 @@ def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_verdicts(column_rules(spark, data_dir), lambda name: read_table(spark, data_dir, name))
 
 
+# Times of the stored runs, and the column by which each table tells what it held then.
+SUITE_RUNS = [_dt.datetime(2024, m, 1) for m in (2, 3, 4)]
+ARRIVAL = {"shipment_batches": "loaded_at", "member_extracts": "extracted_at", "rate_card_files": "modified_at"}
+
+
+def run_suite_at(wh: Warehouse, run_at: _dt.datetime, rules: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
+    """Run all rules and keep the verdicts in ``test_results``, in place of those of the same ``run_at``."""
+    tested = rules.select("rule_id", "table_name", "column_name", "test_kind")
+    verdicts = rule_verdicts(rules, table).join(F.broadcast(tested), "rule_id").select(  # a few dozen rules
+        ntz_literal(run_at).alias("run_at"), *tested.columns, "failures", "should_warn", "should_error")
+    incremental_run(wh, "test_results", lambda _: verdicts, unique_key="run_at")
+    return wh.read("test_results")
+
+
+def data_test_suite_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suite at three times; all but the last run see the tables as they stood then."""
+    wh = Warehouse.for_run(spark, "test_results")
+
+    def table_at(run_at):
+        def table(name):
+            rows = read_table(spark, data_dir, name)
+            known = name in ARRIVAL and run_at != SUITE_RUNS[-1]
+            return rows.filter(F.col(ARRIVAL[name]) <= ntz_literal(run_at)) if known else rows
+        return table
+
+    for run_at in SUITE_RUNS:
+        run_suite_at(wh, run_at, column_rules(spark, data_dir), table_at(run_at))
+    return wh.read("test_results")
+
+
 def build_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole project in dependency order and report each node.
 

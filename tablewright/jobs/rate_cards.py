@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.jobs.common import rate_card_files, shipments
 from tablewright.operators.quality import data_test_generic
 from tablewright.plans.warehouse import Warehouse
-from tablewright.sources.seeds import parse_csv_files, parse_csv_inferred
+from tablewright.sources.seeds import load_seed, parse_csv_files, parse_csv_inferred
 
 RATE_CARDS = "rate_cards"
 # Declared column types of a rate card, in header order.
@@ -44,6 +44,12 @@ def seed_load_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(RATE_CARDS)
 
 
+def seed_load_partial_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate cards whose ids stay text and whose prices are exact; all other types follow the values."""
+    return load_seed(Warehouse.for_run(spark, "seeds_partial"), RATE_CARDS, rate_card_files(spark, data_dir),
+                     [("rate_id", "string"), ("price", "decimal(12,2)")])
+
+
 def test_depots_in_rate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment depot must appear in the loaded rate cards."""
     cards = rate_cards(rate_card_files(spark, data_dir))

@@ -13,7 +13,9 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
+    NullType,
     ShortType,
+    StringType,
     StructField,
     StructType,
     TimestampNTZType,
@@ -76,6 +78,16 @@ def widened_schema(target: StructType, batch: StructType) -> StructType:
     ])
 
 
+def refuse_lossy_types(target: StructType, batch: StructType) -> None:
+    """Fail if a batch column has values that the target's type cannot hold exactly."""
+    by_name = {f.name: f.dataType for f in batch.fields}
+    lossy = [f"{f.name} ({by_name[f.name].simpleString()} into {f.dataType.simpleString()})" for f in target.fields
+             if f.name in by_name and not isinstance(f.dataType, StringType) and not isinstance(by_name[f.name], NullType)
+             and widen_type(by_name[f.name], f.dataType) != f.dataType]
+    if lossy:
+        raise ValueError(f"the table cannot hold the batch without losing digits: {', '.join(lossy)}")
+
+
 def widen_types(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Cast the target's columns to the widened types; values are unchanged."""
     schema = widened_schema(target.schema, batch.schema)

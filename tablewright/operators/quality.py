@@ -13,10 +13,13 @@ own copy; ``null_safe=True`` makes NULL equal to NULL.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # A threshold is a comparison operator followed by a number, e.g. "!= 0" or "> 100".
 _THRESHOLD = re.compile(r"^\s*(==|=|!=|<>|>=|<=|>|<)\s*(-?\d+(?:\.\d+)?)\s*$")
@@ -91,6 +94,78 @@ def data_test_generic(df: DataFrame, kind: str, column: str, values=None, parent
                              "count(*)", warn_if, error_if, limit)
 
 
+@dataclass
+class Rule:
+    """One generic column test of a suite; ``parent`` is the table and column that relationships point to."""
+
+    rule_id: int
+    table: str
+    column: str
+    kind: str
+    values: list[str] | None = None
+    parent: tuple[str, str] | None = None
+    warn_if: str = "!= 0"
+    error_if: str = "!= 0"
+    limit: int | None = None
+
+
+def _verdicts(counts: DataFrame, rules: list[Rule]) -> DataFrame:
+    """One verdict per rule from a single row with a count per rule."""
+    rows = []
+    for r in rules:
+        failures = F.coalesce(F.col(f"r{r.rule_id}"), F.lit(0)).cast("bigint")
+        if r.limit is not None:
+            failures = F.least(failures, F.lit(r.limit))
+        rows.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), failures.alias("failures"),
+                             _threshold(failures, r.warn_if).alias("should_warn"), _threshold(failures, r.error_if).alias("should_error")))
+    return counts.select(F.explode(F.array(*rows)).alias("verdict")).select("verdict.*")
+
+
+def _exact_text(column: str, data_type: DataType) -> Column:
+    """A value's text in ``data_type``; equal values have equal text."""
+    value = F.col(column).cast(data_type)
+    return (value + 0.0 if isinstance(data_type, (FloatType, DoubleType)) else value).cast("string")
+
+
+def rule_suite(rules: list[Rule], table: Callable[[str], DataFrame]) -> DataFrame:
+    """``rule_id, failures, should_warn, should_error`` for every rule.
+
+    Rules that judge rows alone (not_null, accepted_values) become one aggregate per table: one
+    scan answers them all. Rules that compare rows (unique, relationships) take a further scan of
+    their tables, in which each row gives one value per rule; all values of all rules and their
+    parents meet in one shuffle, by rule and value, after copies were counted before it.
+    """
+    if bad := {r.kind for r in rules} - {"not_null", "accepted_values", "unique", "relationships"}:
+        raise ValueError(f"unknown test kinds {sorted(bad)}")
+    found, values = [], []
+    for name in dict.fromkeys(r.table for r in rules):
+        alone = [r for r in rules if r.table == name and r.kind in ("not_null", "accepted_values")]
+        if alone:
+            fails = [F.col(r.column).isNull() if r.kind == "not_null" else ~F.col(r.column).isin(*r.values) for r in alone]
+            found.append(_verdicts(table(name).agg(*[F.count_if(f).alias(f"r{r.rule_id}") for f, r in zip(fails, alone)]), alone))
+    compared = [r for r in rules if r.kind in ("unique", "relationships")]
+    wanted = {}  # per table: the values it gives, as rule, text and whether it is the parent's side
+    for r in compared:
+        kind = table(r.table).schema[r.column].dataType
+        if r.kind == "relationships":
+            parent = table(r.parent[0])
+            both = [F.lit(None).cast(t) for t in (kind, parent.schema[r.parent[1]].dataType)]
+            kind = parent.select(F.coalesce(*both)).schema[0].dataType
+            wanted.setdefault(r.parent[0], []).append((r.rule_id, _exact_text(r.parent[1], kind), True))
+        wanted.setdefault(r.table, []).append((r.rule_id, _exact_text(r.column, kind), False))
+    for name, sides in wanted.items():
+        given = F.array(*[F.struct(F.lit(i).alias("rule_id"), text.alias("text"), F.lit(p).alias("is_parent")) for i, text, p in sides])
+        values.append(table(name).select(F.explode(given).alias("value")).select("value.*").filter("text IS NOT NULL"))
+    if compared:
+        by_value = reduce(DataFrame.unionByName, values).groupBy("rule_id", "text").agg(
+            F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("known"))
+        fails = {"unique": F.when(F.col("rows") > 1, 1), "relationships": F.when(~F.col("known"), F.col("rows"))}
+        found.append(_verdicts(by_value.agg(*[F.sum(F.when(F.col("rule_id") == r.rule_id, fails[r.kind])).alias(f"r{r.rule_id}") for r in compared]), compared))
+    if not found:
+        raise ValueError("no rules")
+    return reduce(DataFrame.unionByName, found)
+
+
 def _eq(a: Column, b: Column, null_safe: bool) -> Column:
     return a.eqNullSafe(b) if null_safe else a == b
 

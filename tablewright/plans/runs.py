@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.contracts import Constraint, ConstraintViolation, all_violations, apply_contract
-from tablewright.operators.evolve import widen_types, widened_schema
+from tablewright.operators.evolve import refuse_lossy_types, widen_types, widened_schema
 from tablewright.operators.incremental import KeySpec, incremental_upsert, key_columns
 from tablewright.plans.warehouse import Warehouse
 
@@ -84,7 +84,8 @@ def incremental_run(wh: Warehouse, name: str, build: Callable[[DataFrame | None]
     full refresh, or when the name is a view) and returns the new rows; it can
     use the current table to select only what is new. With a key the batch is
     merged by delete-then-insert; without one it is appended. Columns whose type is
-    too narrow for the batch are widened, which rewrites the table. Constraints, when
+    too narrow for the batch are widened, which rewrites the table; if no type holds both, the
+    run fails. Constraints, when
     given, are checked on the merged result before it is published.
     """
     kind = wh.kind(name)
@@ -99,6 +100,7 @@ def incremental_run(wh: Warehouse, name: str, build: Callable[[DataFrame | None]
     batch = build(current)
     if contract is not None:
         batch = apply_contract(batch, contract)
+    refuse_lossy_types(widened_schema(current.schema, batch.schema), batch.schema)
     if widened_schema(current.schema, batch.schema) != current.schema:
         current = widen_types(current, batch)
     elif not key_columns(unique_key) and not constraints:

@@ -72,16 +72,18 @@ def _parse(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def field_text(name: str) -> Column:
-    """The text of column ``name`` of a record, found by its header position."""
+def field_text(name: str, required: bool = True) -> Column:
+    """The text of column ``name`` of a record, found by its header position; a file without a
+    column that is not ``required`` has NULL there."""
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int"))).otherwise(
+    found = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return found if not required else found.otherwise(
         F.raise_error(F.concat(F.lit("header of "), F.col("source_file"), F.lit(f" lacks column {name}"))))
 
 
-def typed_column(name: str, data_type: DataType) -> Column:
+def typed_column(name: str, data_type: DataType, required: bool = True) -> Column:
     """A record's value as ``data_type``; text that does not parse fails the job."""
-    text = field_text(name)
+    text = field_text(name, required)
     parsed = _parse(text, data_type)
     message = F.concat(F.lit(f"cannot read {name} as {data_type.simpleString()}: '"), text,
                        F.lit("' in "), F.col("source_file"), F.lit(" record "), F.col("record_no").cast("string"))
@@ -104,17 +106,18 @@ def infer_column_types(records: DataFrame, names: list[str]) -> dict[str, DataTy
 
     A column is ``bigint`` when every non-NULL value is a plain integer without
     leading zeros (codes like ``00123`` stay text), ``double`` when every value
-    is a decimal number without leading zeros and no integer is too long for it to
-    be exact, ``date`` when every value is ``yyyy-MM-dd``, else ``string``.
+    is a decimal number without leading zeros and none has more than the 15 digits
+    that it keeps for certain, ``date`` when every value is ``yyyy-MM-dd``, else ``string``.
     An all-NULL column is ``string``.
     """
     aggs = []
     for i, name in enumerate(names):
-        t = field_text(name)
+        t = field_text(name, required=False)
+        digits = F.regexp_replace(F.regexp_replace(t, r"[eE].*|[.-]", ""), "^0+", "")
         aggs += [
             F.count(t).alias(f"n{i}"),
             F.count_if(t.rlike(r"^-?(0|[1-9][0-9]*)$") & t.try_cast("bigint").isNotNull()).alias(f"i{i}"),
-            F.count_if(t.try_cast("double").isNotNull() & ~t.rlike(r"^-?[0-9]{16,}$")
+            F.count_if(t.try_cast("double").isNotNull() & (F.length(digits) <= 15)
                        & t.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$")).alias(f"d{i}"),
             F.count_if(F.try_to_date(t, DATE_FORMAT).isNotNull()).alias(f"t{i}"),
         ]
@@ -139,19 +142,20 @@ def parse_csv_inferred(files: DataFrame, name_col: str = "file_name", content_co
                        declared: dict[str, DataType] | None = None) -> DataFrame:
     """Parse files, guessing the types of columns that are not ``declared`` from the values.
 
-    Column names come from the header of the first file with records (by name
-    order); every file must carry them.
+    Columns are those of all files together, in the order of the files' names; a file may lack
+    columns that are not declared.
     """
     recs = csv_records(files, name_col, content_col)
-    first = recs.agg(F.min_by("header", "source_file").alias("header")).first()
-    if first["header"] is None and not declared:
+    # One row per different header, of which there are few.
+    headers = [r["header"] for r in recs.groupBy("header").agg(F.min("source_file").alias("first")).orderBy("first").collect()]
+    if not headers and not declared:
         raise ValueError("no records to infer types from")
     types = dict(declared or {})
-    names = list(first["header"] or types)
+    names = list(dict.fromkeys(n for header in headers for n in header)) or list(types)
     if unknown := set(types) - set(names):
         raise ValueError(f"the files lack the columns {sorted(unknown)}")
     types |= infer_column_types(recs, [n for n in names if n not in types])
-    return recs.select(*[typed_column(n, types[n]).alias(n) for n in names], "source_file", "record_no")
+    return recs.select(*[typed_column(n, types[n], n in (declared or {})).alias(n) for n in names], "source_file", "record_no")
 
 
 def read_csv_files(spark, path: str, file_glob: str = "*.csv") -> DataFrame:

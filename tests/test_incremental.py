@@ -105,3 +105,11 @@ def test_add_missing_columns_appends_nulls_after_target_columns(spark):
     batch = spark.createDataFrame([(2, "x")], "a int, b string")
     out = add_missing_columns(target, batch)
     assert out.columns == ["a", "b"] and out.first().b is None
+
+
+def test_a_run_never_loses_digits(spark, wh):
+    from tablewright.plans.runs import incremental_run
+    incremental_run(wh, "m", lambda _: spark.createDataFrame([(1, 5)], "k int, n bigint"), unique_key="k")
+    with pytest.raises(ValueError, match="n .double into bigint."):
+        incremental_run(wh, "m", lambda _: spark.createDataFrame([(2, 1.75)], "k int, n double"), unique_key="k")
+    assert wh.read("m").count() == 1

@@ -1,11 +1,13 @@
 import pytest
 
 from tablewright.operators.quality import (
+    Rule,
     data_test_generic,
     data_test_singular,
     data_test_verdict,
     diff_summary,
     rows_missing,
+    rule_suite,
 )
 
 
@@ -56,3 +58,18 @@ def test_singular_test_over_an_inline_model(spark):
     model = spark.createDataFrame([(1, 0.0), (2, -1.0), (3, None), (4, 2.0)], "id int, w double")
     row = data_test_singular(spark, "SELECT * FROM {m} WHERE w <= 0", m=model).first()
     assert (row.failures, row.should_warn, row.should_error) == (2, True, True)
+
+
+def test_a_suite_equals_its_rules_one_by_one_and_scans_a_table_once(spark):
+    a = spark.createDataFrame([(1, "x", 0.0), (1, "y", -0.0), (None, None, 2.5), (3, "z", 7.0), (4, "z", None)], "k int, v string, d double")
+    b = spark.createDataFrame([(1, 7), (3, None), (3, 8)], "k long, d long")
+    tables = {"a": a, "b": b}
+    rules = [Rule(1, "a", "k", "not_null"), Rule(2, "a", "v", "accepted_values", ["x", "y"], warn_if="> 2"), Rule(3, "a", "v", "not_null", limit=0),
+             Rule(4, "a", "k", "unique"), Rule(5, "a", "d", "unique"), Rule(6, "a", "k", "relationships", parent=("b", "k")),
+             Rule(7, "a", "d", "relationships", parent=("b", "d")), Rule(8, "b", "k", "relationships", parent=("a", "k")), Rule(9, "b", "k", "unique", limit=5)]
+    found = {r.rule_id: tuple(r)[1:] for r in rule_suite(rules, tables.get).collect()}
+    for r in rules:
+        parent = (tables[r.parent[0]], r.parent[1]) if r.parent else (None, None)
+        assert found[r.rule_id] == tuple(data_test_generic(tables[r.table], r.kind, r.column, r.values, *parent, r.warn_if, r.error_if, r.limit).first()), r
+    plan = rule_suite(rules[:3], tables.get)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan") == 1

@@ -82,3 +82,20 @@ def test_load_seed_from_a_folder_of_csv_files(spark, wh, tmp_path):
     assert "two\nlines" in names and 'say "hi"' in names
     guessed = load_seed(wh, "seed_guessed", str(tmp_path))
     assert guessed.schema["id"].dataType.simpleString() == "bigint"
+
+
+def test_no_digit_and_no_column_is_lost(spark):
+    files = spark.createDataFrame([("a.csv", "id,n,x\n1,0.12345678901234567891,0.5\n"), ("b.csv", "id,more,n,x\n2,m,1,2e3\n")], "file_name string, content string")
+    rows = parse_csv_inferred(files).orderBy("source_file")
+    assert dict(rows.dtypes) == {"id": "bigint", "n": "string", "x": "double", "more": "string", "source_file": "string", "record_no": "int"}
+    assert [tuple(r)[:4] for r in rows.collect()] == [(1, "0.12345678901234567891", 0.5, None), (2, "1", 2000.0, "m")]
+
+
+@pytest.mark.parametrize("text, price", [("1.5e-3", None), ("1.5e1", "15.00"), ("1.005", None), ("2.50", "2.50")])
+def test_decimals_are_exact_or_refused(spark, text, price):
+    rows = parse_csv_files(spark.createDataFrame([("a.csv", f"price\n{text}\n")], "file_name string, content string"), [("price", "decimal(12,2)")])
+    if price is None:
+        with pytest.raises(Exception, match="cannot read price"):
+            rows.collect()
+    else:
+        assert str(rows.first().price) == price
