@@ -261,14 +261,25 @@ def looked_up(docs: DataFrame, counts: DataFrame, model, parts: int) -> DataFram
                 logs, gain = (none, np.add.reduceat(np.log10(1 + n * x["weights"].astype(np.float64)), heads)) if pair else (np.add.reduceat(np.log10(n + 0.5), heads), none)
                 known = none.astype(np.int64) if pair else np.add.reduceat((n > 0).astype(np.int64), heads)
                 some = np.flatnonzero((gain > 0) | (not pair))
-                yield pa.RecordBatch.from_arrays([pa.array(v[some]) for v in (x["docs"].view(np.int64), logs, known, gain)], ["row", "logs", "known", "gain"])
+                docs = x["docs"][some]
+                yield pack(part_of(mix(docs), parts), parts, {"docs": docs, "logs": logs[some], "known": known[some], "gain": gain[some]})
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x = unpack(batches, {"docs": np.uint64, "logs": np.float64, "known": np.int64, "gain": np.float64})
+        if len(x["docs"]):
+            order = np.argsort(x["docs"], kind="stable")
+            docs = x.pop("docs")[order]
+            heads = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+            sums = [np.add.reduceat(v[order], heads) for v in x.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (docs[heads].view(np.int64), *sums)], ["row", *x])
 
     names = ["part", "low", "high", "weights", "docs", "runs", "ids", "counts", "pair"]
     none = F.lit(None).cast("binary")
     table = (counts.filter("pair = 0") if every_pair else counts).select("part", *(none.alias(c) for c in names[1:6]), "ids", "counts", "pair")
     columns = ", ".join(f"{c} {'int' if c in ('part', 'pair') else 'binary'}" for c in names)
-    found = dealt(docs.mapInArrow(asked, columns).union(table), parts).mapInArrow(answer, "row long, logs double, known long, gain double")
-    return found.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("logs", "known", "gain")))
+    # Answers travel packed by the part of their document, as the questions do by that of their n-gram.
+    answers = dealt(docs.mapInArrow(asked, columns).union(table), parts).mapInArrow(answer, "part int, docs binary, logs binary, known binary, gain binary")
+    return dealt(answers, parts).mapInArrow(total, "row long, logs double, known long, gain double")
 
 
 def scored(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
