@@ -100,7 +100,7 @@ def repeated_cells(docs: DataFrame, length: int, anchor: int, width: int) -> lis
 
 
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS, width: int = CELLS) -> DataFrame:
-    """(row, starts): for ``docs(row, text)``, where windows start whose word sequence starts elsewhere too."""
+    """(row, starts) once for every row of ``docs(row, text)`` with windows whose word sequence starts elsewhere too."""
     parts = parts_of(docs.sparkSession)
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, length, anchor, width))
 
@@ -164,13 +164,21 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, anchor: int =
             yield by_document(rows[again], got["starts"][again])
 
     def by_document(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        head = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        return pa.RecordBatch.from_arrays([pa.array(rows[head].view(np.int64)), cells(starts[order], np.append(head, len(rows)))], ["row", "starts"])
+        return pack(part_of(mix(rows), parts), parts, {"docs": rows, "starts": starts})
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = unpack(batches, {"docs": np.uint64, "starts": np.uint32})
+        order = np.argsort(got["docs"], kind="stable")
+        rows = got["docs"][order]
+        head = np.flatnonzero(np.append(True, rows[1:] != rows[:-1])) if len(rows) else order
+        for lo in range(0, len(head), 4096):
+            ends = np.append(head, len(rows))[lo: lo + 4097]
+            own = got["starts"][order[ends[0]: ends[-1]]]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[ends[:-1]].view(np.int64)), cells(own, ends - ends[0])], ["row", "starts"])
 
     shuffled = dealt(docs.mapInArrow(windows, ", ".join(f"{c} {'int' if c == 'part' else 'binary'}" for c in COLUMNS)), parts)
-    return shuffled.mapInArrow(exact, "row long, starts binary")
+    # Answers travel packed by the part of their document, as the windows do by that of their fingerprint.
+    return dealt(shuffled.mapInArrow(exact, "part int, docs binary, starts binary"), parts).mapInArrow(whole, "row long, starts binary")
 
 
 COLUMNS = ["part", "starts", "x", "y", "known", "docs", "runs"]
@@ -179,7 +187,7 @@ COLUMNS = ["part", "starts", "x", "y", "known", "docs", "runs"]
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with the columns n_words, n_removed and kept: the words left over, joined by one space."""
     keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    spans = repeated_windows(keyed.select("_row", text_col), length).groupBy(F.col("row").alias("_row")).agg(F.collect_list("starts").alias("_starts"))
+    spans = repeated_windows(keyed.select("_row", text_col), length).select(F.col("row").alias("_row"), F.col("starts").alias("_starts"))
     joined = keyed.join(spans, "_row", "left").drop("_row")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,9 +197,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for text, starts in zip(texts, found, strict=True):
                 words = (text.as_py() or "").encode().split()
                 n_words.append(len(words))
-                if starts.is_valid and len(starts):
+                if starts.is_valid:
                     gone = np.zeros(len(words) + 1, np.int32)
-                    at = np.frombuffer(b"".join(starts.as_py()), np.uint32)
+                    at = np.frombuffer(starts.as_py(), np.uint32)
                     np.add.at(gone, at, 1)
                     np.add.at(gone, at + length, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(gone[:-1]) == 0)]
