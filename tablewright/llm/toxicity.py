@@ -137,14 +137,26 @@ class ToxicityModel:
             yield lo, hi, pairs // (len(self.markers) + 1), pairs % (len(self.markers) + 1)
 
 
-def fit_toxicity(texts: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """Learn spelling from ``texts(text)`` and toxicity from ``labelled(text, toxic)``."""
-    letters = letter_model(texts)
-    model, size = letters.tolist(), {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """(text, toxic) of about ``SAMPLE`` different texts per label, and how many texts each label has.
+
+    The draw looks at ids and hashes only; the texts of what it picks, and no others, are fetched then.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("hash")).join(labels, "doc_id").groupBy("hash").agg(
+        F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    size = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE / size.get(1, 1))).otherwise(min(1.0, SAMPLE / size.get(0, 1)))
+    picked = texts.filter(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000).select("doc_id", "toxic")
+    return docs.join(F.broadcast(picked), "doc_id").select("text", "toxic"), size
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn spelling from all of ``docs(doc_id, text)`` and toxicity from those that ``labels(doc_id, toxic)`` names."""
+    letters = letter_model(docs.select("text"))
+    some, size = labelled_sample(docs, labels)
     if not size.get(0) or not size.get(1):
         return ToxicityModel(letters, np.zeros(0, np.uint64), None)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    some = labelled.filter(chance < F.when(F.col("toxic") == 1, int(1e6 * min(1, SAMPLE / size[1]))).otherwise(int(1e6 * min(1, SAMPLE / size[0])))).checkpoint()
+    model, some = letters.tolist(), some.checkpoint()
 
     def occurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,6 +215,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").filter(~held_out(2, 4) & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.select("text"), docs.join(labels, "doc_id").select("text", "toxic"))
+    model = fit_toxicity(docs, labels)
     found = with_toxicity(docs, model).withColumnRenamed("id", "doc_id")
     return found.select("doc_id", held_out(2, 4).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -78,7 +78,7 @@ def test_texts_without_letters_have_no_language(spark, odd):
 def test_toxicity_of_held_out_and_disguised_texts(spark, data_root):
     folder = data_root + "/sf0.1"
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    model = toxicity.fit_toxicity(docs.select("text"), docs.join(labels.filter("doc_id % 4 <> 2"), "doc_id").select("text", "toxic"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), labels.filter("doc_id % 4 <> 2").select("doc_id", "toxic"))
     held = docs.join(labels.filter("doc_id % 4 = 2"), "doc_id")
     score = {r.id: r.score for r in toxicity.with_toxicity(held.select("doc_id", "text"), model).collect()}
     truth = {r.doc_id: r.toxic for r in held.select("doc_id", "toxic").collect()}
