@@ -145,3 +145,12 @@ def test_catalog_profile_counts(spark, small_dir):
 def test_build_entry_point_runs_every_node(spark, small_dir):
     kinds = [r.kind for r in project.build_entry_point(spark, small_dir).collect()]
     assert kinds[:5] == ["seed", "incremental", "table", "view", "snapshot"] and kinds.count("test") == 18
+
+
+def test_a_repeated_suite_run_replaces_its_own_verdicts(spark, wh):
+    rules = spark.createDataFrame([(1, "t", "k", "not_null", None, "!= 0", "> 5", None)],
+                                  "rule_id long, table_name string, column_name string, test_kind string, argument string, warn_if string, error_if string, fail_limit int")
+    first, second = project.SUITE_RUNS[:2]
+    for run_at, nulls in ((first, 1), (second, 2), (first, 7)):
+        found = project.run_suite_at(wh, run_at, rules, lambda _: spark.createDataFrame([(None,)] * nulls, "k int"))
+    assert sorted((r.run_at, r.failures, r.should_error) for r in found.collect()) == [(first, 7, True), (second, 2, False)]
