@@ -249,10 +249,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = linked_sets(sets, percent)
     rows = stored(document_sets(docs, length).join(labels.withColumnRenamed("id", "set"), "set", "left").select(
         "id", "size", F.coalesce("label", "set").alias("label")))
-    least = rows.filter("label is not null").groupBy("label").agg(F.min("id").alias("least"))
+    # Stored, so that the join knows their size and can split a label that very many rows have.
+    least = stored(rows.filter("label is not null").groupBy("label").agg(F.min("id").alias("least"), F.count("*").alias("n")).filter("n > 1"))
     return rows.join(least, "label", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("least")).alias("component_id"))
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -32,6 +32,15 @@ _plane = [chr(i).lower() if chr(i).isalpha() else " " for i in range(1 << 16)]
 LETTER = np.array([ord(x) if len(x) == 1 else ord(x[0]) for x in _plane], np.uint32)
 
 
+def letters(chars: np.ndarray) -> np.ndarray:
+    """Code points with everything that is no letter as a space."""
+    found, rest = LETTER[np.minimum(chars, LETTER.size - 1)], chars >= LETTER.size
+    if rest.any():
+        kinds, at = np.unique(chars[rest], return_inverse=True)
+        found[rest] = np.array([c if chr(c).isalpha() else 32 for c in kinds], np.uint32)[at]
+    return found
+
+
 def ngrams(texts: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray], np.ndarray]]:
     """Texts lo:hi, where each begins among their characters, and per length of 1 to 3 the
     feature of the n-gram that begins at each character; 0 stands for none."""
@@ -41,7 +50,7 @@ def ngrams(texts: pa.Array) -> Iterator[tuple[int, int, list[np.ndarray], np.nda
         hi = min(max(int(np.searchsorted(ends, ends[lo] + PIECE_BYTES // 2, "right")) - 1, lo + 1), lo + 256, len(ends) - 1)
         own = data[ends[lo]: ends[hi]]
         chars = np.frombuffer(own.tobytes().decode().encode("utf-32-le"), np.uint32)
-        chars = np.where(chars < 1 << 16, LETTER[np.minimum(chars, (1 << 16) - 1)], chars)
+        chars = letters(chars)
         first = np.append(0, np.cumsum((own & 0xC0) != 0x80))[ends[lo: hi + 1] - ends[lo]]
         left, blank = first[1:], chars == 32
         keys, ids = np.zeros(len(chars), np.uint32), []
@@ -102,7 +111,8 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> LinearModel:
                 yield pa.RecordBatch.from_arrays([batch.column(1).slice(lo, hi - lo), pa.array([x.astype(np.int32) for x, _ in rows], pa.list_(pa.int32())),
                                                   pa.array([y.astype(np.float32) for _, y in rows], pa.list_(pa.float32()))], ["lang", "ids", "share"])
 
-    rows = labelled.filter(chosen).select("text", "lang").mapInArrow(features, "lang string, ids array<int>, share array<float>").orderBy(F.xxhash64("ids", "share")).toArrow()
+    some = labelled.filter(chosen).select("text", "lang").distinct()  # copies of a text would crowd out the rest
+    rows = some.mapInArrow(features, "lang string, ids array<int>, share array<float>").orderBy(F.xxhash64("ids", "share")).toArrow()
     examples = [(at.values.to_numpy(), x.values.to_numpy() * idf[at.values.to_numpy()] * SCALE) for at, x in zip(rows["ids"], rows["share"], strict=True)]
     model = fit(examples, rows["lang"].to_pylist(), FEATURES)
     model.weights = (model.weights * idf[:, None] * SCALE).astype(np.float32)

@@ -1,7 +1,7 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
 A vector's code has one bit per dimension: whether the value is positive. Codes are cut into
-segments of about log2(number of codes) bits. If all codes have been seen that agree with the
+equal segments of about log2(number of codes) bits. If all codes have been seen that agree with the
 query in some segment up to ``r`` bits, every code within ``segments * (r + 1) - 1`` bits of it
 has been seen. The radius grows until that bound covers a query's k-th best distance; queries
 that are covered leave the search, and a bucket only returns codes no farther than the k-th
@@ -47,7 +47,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, bits: i
         "place", F.row_number().over(Window.partitionBy("code").orderBy("id"))).filter(F.col("place") <= k + 1)
     entries = entries.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     width = min(bits, max(4, round(log2(max(2, entries.count())))))
-    cuts = [(i, min(i + width, bits)) for i in range(0, bits, width)]
+    count = max(1, round(bits / width))
+    cuts = [(bits * i // count, bits * (i + 1) // count) for i in range(count)]
+    width = max(b - a for a, b in cuts)
 
     def segments(code: str) -> Column:
         return F.array(*(F.struct(F.lit(n).alias("no"), F.shiftrightunsigned(code, a).bitwiseAND(F.lit((1 << b - a) - 1)).alias("bits"))
