@@ -112,7 +112,7 @@ FROM (SELECT DISTINCT {_MEMBER_LIST} FROM member_extracts WHERE extract_no = 1)
 MEMBER_HISTORY_CLOSED_SQL = f"""
 WITH h AS ({MEMBER_HISTORY_INIT_SQL}),
 s2 AS (SELECT DISTINCT {_MEMBER_LIST} FROM member_extracts WHERE extract_no = 2)
-SELECT h.* REPLACE (
+SELECT h.* EXCLUDE gone REPLACE (
   coalesce(h.scd_valid_to,
            (SELECT min(s2.updated_at) FROM s2 WHERE s2.member_id = h.member_id
               AND s2.updated_at > (SELECT max(o.scd_valid_from) FROM h o WHERE o.member_id = s2.member_id))) AS scd_valid_to)
@@ -541,3 +541,66 @@ SELECT *, fee - list_price AS fee_difference FROM (SELECT l.shipment_id, l.line_
         ORDER BY r.valid_from DESC, r.price LIMIT 1) AS list_price
 FROM (SELECT DISTINCT * FROM lines) l)
 """
+
+# Clean lines of the last batch that has a valid row for them, and all refused rows with their reasons.
+QUARANTINE_SQL = """
+WITH counted AS (
+  SELECT *, count(*) OVER (PARTITION BY batch_id, shipment_id, line_no) AS n FROM (SELECT DISTINCT * FROM shipment_batches)),
+judged AS (
+  SELECT * EXCLUDE n, nullif(concat_ws(',',
+    CASE WHEN shipment_id IS NULL OR line_no IS NULL OR n > 1 THEN 'key' END,
+    CASE WHEN weight_kg <= 0 THEN 'weight' END,
+    CASE WHEN account_code NOT IN (SELECT account_code FROM accounts) THEN 'account' END), '') AS broken_rules FROM counted)
+SELECT * FROM judged WHERE broken_rules IS NOT NULL
+UNION ALL
+SELECT * FROM (SELECT * FROM judged WHERE broken_rules IS NULL
+               QUALIFY batch_id = max(batch_id) OVER (PARTITION BY shipment_id, line_no))
+"""
+
+# Current shipment lines as if the last batch but one had never come.
+WITHDRAWN_SQL = """
+WITH kept AS (
+  SELECT * FROM shipment_batches WHERE batch_id NOT IN (
+    SELECT batch_id FROM (SELECT DISTINCT batch_id FROM shipment_batches) ORDER BY batch_id DESC LIMIT 1 OFFSET 1))
+SELECT * FROM kept
+QUALIFY shipment_id IS NULL OR line_no IS NULL OR batch_id = max(batch_id) OVER (PARTITION BY shipment_id, line_no)
+"""
+
+# Members and pro members of every line's account at its time, from the views "lines" and "history".
+MEMBERS_AT_SQL = """
+SELECT l.*, count(DISTINCT h.member_id) AS members, count(DISTINCT CASE WHEN h.tier = 'pro' THEN h.member_id END) AS pro_members
+FROM (SELECT row_number() OVER () AS i, * FROM lines) l
+LEFT JOIN history h ON h.account_code = l.account_code AND h.scd_valid_from <= l.updated_at
+  AND (h.scd_valid_to IS NULL OR h.scd_valid_to > l.updated_at)
+GROUP BY ALL
+"""
+
+# Versions of every member in order of change time, each with the values that the last extract gives it.
+REBUILT_HISTORY_SQL = f"""
+WITH rows AS (SELECT DISTINCT extract_no, {_MEMBER_LIST} FROM member_extracts),
+versions AS (SELECT * FROM rows WHERE member_id IS NOT NULL QUALIFY extract_no = max(extract_no) OVER (PARTITION BY member_id, updated_at)
+             UNION ALL SELECT * FROM rows WHERE member_id IS NULL)
+SELECT {_MEMBER_LIST}, {_hash(["CAST(member_id AS VARCHAR)", _ts_text("updated_at")])} AS scd_id, updated_at AS scd_updated_at,
+       updated_at AS scd_valid_from,
+       (SELECT min(r.updated_at) FROM rows r WHERE r.member_id = v.member_id AND r.updated_at > v.updated_at) AS scd_valid_to
+FROM versions v
+"""
+
+# The history by change time, without the personal data of members whom the last extract lacks.
+ERASED_HISTORY_SQL = f"""
+SELECT h.* EXCLUDE gone REPLACE ({", ".join(f"CASE WHEN NOT gone THEN {c} END AS {c}" for c in ("first_name", "last_name", "email", "ip_address", "signup_text"))})
+FROM (SELECT *, member_id IS NOT NULL AND member_id NOT IN (
+        SELECT member_id FROM member_extracts WHERE member_id IS NOT NULL AND extract_no = (SELECT max(extract_no) FROM member_extracts)) AS gone
+      FROM ({MEMBER_HISTORY_TIMESTAMP_SQL})) h
+"""
+
+# Last load, age in seconds and state of every source on 1 April 2024.
+SOURCE_FRESHNESS_SQL = """
+WITH loads AS (
+  SELECT 'shipment_batches' AS table_name, max(loaded_at) AS last_loaded_at FROM shipment_batches
+  UNION ALL SELECT 'member_extracts', max(extracted_at) FROM member_extracts
+  UNION ALL SELECT 'rate_card_files', max(modified_at) FROM rate_card_files)
+SELECT *, CAST(trunc((epoch_us(TIMESTAMP '2024-04-01') - epoch_us(last_loaded_at)) / 1000000) AS BIGINT) AS age_seconds,
+       CASE WHEN last_loaded_at >= TIMESTAMP '2024-03-29' THEN 'pass' WHEN last_loaded_at >= TIMESTAMP '2024-03-18' THEN 'warn' ELSE 'error' END AS status
+FROM loads
+"""

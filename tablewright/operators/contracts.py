@@ -254,6 +254,39 @@ def constraint_foreign_key(df: DataFrame, columns, parent: DataFrame, parent_col
     return ForeignKey(columns, parent, parent_columns).violations(df)
 
 
+def with_broken_rules(rows: DataFrame, rules: list[Constraint]) -> DataFrame:
+    """``rows`` with ``broken_rules``: the names of all constraints that a row breaks, in their
+    order, joined by a comma; NULL if it keeps them all."""
+    found, broken = rows, []
+    for i, rule in enumerate(rules):
+        mark = F.col(f"__mark{i}")
+        if isinstance(rule, NotNull):
+            fails = F.col(rule.column).isNull()
+        elif isinstance(rule, Check):
+            fails = (F.expr(rule.expression) if isinstance(rule.expression, str) else rule.expression) == F.lit(False)
+        elif isinstance(rule, (Unique, PrimaryKey)):
+            unique = rule if isinstance(rule, Unique) else Unique(rule.columns)
+            found = _marked(found, unique.key_exprs(), unique.groups(rows).select(*unique.key_names()), i)
+            fails = mark.isNotNull()
+            if isinstance(rule, PrimaryKey):
+                fails = fails | _any_null(unique.key_exprs())
+        elif isinstance(rule, ForeignKey):
+            key = [F.col(c) for c in rule.columns]
+            found = _marked(found, key, rule.parent.select(*rule.parent_columns).dropna().dropDuplicates(), i)
+            fails = mark.isNull() & ~_any_null(key)
+        else:
+            raise ValueError(f"{rule.name} cannot be judged row by row")
+        broken.append(F.when(fails, F.lit(rule.name)))
+    return found.select(*rows.columns, F.nullif(F.concat_ws(",", *broken), F.lit("")).alias("broken_rules"))
+
+
+def _marked(rows: DataFrame, key: list[Column], keys: DataFrame, i: int) -> DataFrame:
+    """``rows`` with a column ``__mark<i>`` that is true where ``keys``, a distinct list, hold the key and NULL elsewhere."""
+    names = [f"__key{i}_{j}" for j in range(len(key))]
+    same = reduce(lambda a, b: a & b, [k == F.col(n) for k, n in zip(key, names)])
+    return rows.join(keys.toDF(*names).withColumn(f"__mark{i}", F.lit(True)), same, "left").drop(*names)
+
+
 def all_violations(df: DataFrame, constraints: list[Constraint], columns: list[str] | None = None) -> DataFrame:
     """Every violating row of every constraint, tagged with ``constraint_name``.
 

@@ -121,7 +121,7 @@ def _verdicts(counts: DataFrame, rules: list[Rule]) -> DataFrame:
     return counts.select(F.explode(F.array(*rows)).alias("verdict")).select("verdict.*")
 
 
-def _exact_text(column: str, data_type: DataType) -> Column:
+def exact_text(column: str, data_type: DataType) -> Column:
     """A value's text in ``data_type``; equal values have equal text."""
     value = F.col(column).cast(data_type)
     return (value + 0.0 if isinstance(data_type, (FloatType, DoubleType)) else value).cast("string")
@@ -151,8 +151,8 @@ def rule_suite(rules: list[Rule], table: Callable[[str], DataFrame]) -> DataFram
             parent = table(r.parent[0])
             both = [F.lit(None).cast(t) for t in (kind, parent.schema[r.parent[1]].dataType)]
             kind = parent.select(F.coalesce(*both)).schema[0].dataType
-            wanted.setdefault(r.parent[0], []).append((r.rule_id, _exact_text(r.parent[1], kind), True))
-        wanted.setdefault(r.table, []).append((r.rule_id, _exact_text(r.column, kind), False))
+            wanted.setdefault(r.parent[0], []).append((r.rule_id, exact_text(r.parent[1], kind), True))
+        wanted.setdefault(r.table, []).append((r.rule_id, exact_text(r.column, kind), False))
     for name, sides in wanted.items():
         given = F.array(*[F.struct(F.lit(i).alias("rule_id"), text.alias("text"), F.lit(p).alias("is_parent")) for i, text, p in sides])
         values.append(table(name).select(F.explode(given).alias("value")).select("value.*").filter("text IS NOT NULL"))

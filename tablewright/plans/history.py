@@ -201,6 +201,25 @@ class HistoryTable:
         folder = self._write_run(ordered, run)
         self._attach(folder, run, ordered.schema, before_commit)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all versions by ``change(versions)`` and delete every state before it.
+
+        The new table is complete before the old one goes. Only folders that this session's
+        warehouse wrote are deleted; if the history has others, nothing is changed and it fails.
+        """
+        run = self.recover()
+        names = (self.name, self._successor().name)
+        before = {p for p in self.wh._made if p.startswith(tuple(f"{self.wh.root}/tables/{n}/v" for n in names))}
+        used = {self._partition_location(s).removeprefix("file:").rstrip("/").rsplit("/", 1)[0] for s in self._segments()}
+        if foreign := used - {p.removeprefix("file:") for p in before}:
+            raise ValueError(f"{self.name} has data that another session wrote: {sorted(foreign)}")
+        successor = self._successor()
+        successor.create(change(self.read()), run)
+        self.wh.drop(self.name)
+        self._take_over(successor)
+        for path in before:
+            self.wh.discard(path)
+
     def _rewrite_widened(self, source: DataFrame, strategy, run: int) -> None:
         """Types must widen: rewrite every segment under the new layout (rare).
 

@@ -29,9 +29,11 @@ from tablewright.plans.runs import batch_ids
 from tablewright.plans.warehouse import Warehouse, _quote
 
 SEGMENT = "load_segment"
-#: A segment's name: the batch that wrote it, the batch that brought its rows, a random end.
-_DIGITS = 19
+#: A segment's name: the change that wrote it, the batch that brought its rows, a random end. A change's
+#: number is that of its batch, followed by the number of withdrawals since.
+_DIGITS, _SINCE = 19, 6
 _APPLIED, _REPLACED = re.compile(rf"{SEGMENT}` < '(\d+)'"), re.compile(r"'(\d+-\d+-\w+)'")
+_WITHDRAWN = re.compile(rf"'(\d{{{_DIGITS}}})'")
 
 
 def _number(batch: int) -> str:
@@ -40,6 +42,10 @@ def _number(batch: int) -> str:
     return f"{batch:0{_DIGITS}d}"
 
 
+def _change(batch: int, since: int = 0) -> str:
+    return f"{_number(batch)}{since:0{_SINCE}d}"
+
+
 class SegmentedTable:
     """A stored table fed by numbered batches, each of which takes effect once and as a whole."""
 
@@ -62,7 +68,16 @@ class SegmentedTable:
     def applied(self) -> int | None:
         """The last batch that took effect, or ``None`` before the first."""
         text = self._view_text()
-        return None if text is None else int(_APPLIED.search(text).group(1)) - 1
+        return None if text is None else int(_APPLIED.search(text).group(1)[:_DIGITS])
+
+    def lacks(self, batch: int) -> bool:
+        """Whether a batch has yet to take effect."""
+        done = self.applied()
+        return done is None or batch > done
+
+    def withdrawn(self) -> set[int]:
+        """The batches that were taken out again."""
+        return {int(b) for b in _WITHDRAWN.findall(self._view_text() or "")}
 
     def read(self) -> DataFrame:
         return self.wh.read(self.name)
@@ -75,7 +90,9 @@ class SegmentedTable:
         text = self._view_text()
         if text is None:
             return set()
-        return {s for s in self._stored() if s < _APPLIED.search(text).group(1)} - set(_REPLACED.findall(text))
+        gone = set(_WITHDRAWN.findall(text))
+        stored = {s for s in self._stored() if s < _APPLIED.search(text).group(1) and s.split("-")[1] not in gone}
+        return stored - set(_REPLACED.findall(text))
 
     def newest(self) -> DataFrame:
         """The rows of the last batch that brought any, as far as later ones left them."""
@@ -114,16 +131,19 @@ class SegmentedTable:
         rows.write.insertInto(f"{self.wh.database}.{self.segments}")
         self.wh.spark.catalog.refreshTable(f"{self.wh.database}.{self.segments}")
 
-    def _commit(self, batch: int, columns: list[str], replaced: set[str]) -> None:
+    def _commit(self, before: str, columns: list[str], replaced: set[str], withdrawn: set[int]) -> None:
+        """Let the table be all segments of changes before ``before``, but for those replaced or withdrawn."""
         names = ", ".join(map(_quote, columns))
-        query = f"SELECT {names} FROM {self.q} WHERE {_quote(SEGMENT)} < '{_number(batch + 1)}'"
+        query = f"SELECT {names} FROM {self.q} WHERE {_quote(SEGMENT)} < '{before}'"
+        if withdrawn:
+            query += f" AND split_part({_quote(SEGMENT)}, '-', 2) NOT IN ({', '.join(repr(_number(b)) for b in sorted(withdrawn))})"
         if replaced:
             query += f" AND {_quote(SEGMENT)} NOT IN ({', '.join(repr(s) for s in sorted(replaced))})"
         verb = "CREATE" if self.wh.kind(self.name) is None else "ALTER"
         self.wh.spark.sql(f"{verb} VIEW {self.wh.qualified(self.name)} AS {query}")
 
     def _own_segment(self, batch: int) -> Column:
-        return F.lit(f"{_number(batch)}-{_number(batch)}-{uuid.uuid4().hex[:8]}").alias(SEGMENT)
+        return F.lit(f"{_change(batch)}-{_number(batch)}-{uuid.uuid4().hex[:8]}").alias(SEGMENT)
 
     def _begin(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make room for a batch; returns its rows in the table's layout."""
@@ -145,16 +165,31 @@ class SegmentedTable:
         new = rows.select("*", self._own_segment(batch))
         touched = self._holding(rows, unique_key) if key_columns(unique_key) else set()
         if touched:
-            successor = F.concat(F.lit(_number(batch)), F.substring(SEGMENT, _DIGITS + 1, _DIGITS + 2), F.lit(uuid.uuid4().hex[:8]))
+            successor = F.concat_ws("-", F.lit(_change(batch)), F.split_part(SEGMENT, F.lit("-"), F.lit(2)), F.lit(uuid.uuid4().hex[:8]))
             new = delete_by_keys(self._rows(touched), rows, unique_key).withColumn(SEGMENT, successor).unionByName(new)
         self._tidy = False
         self._write(new)
         self._tidy = True
         if before_commit is not None:
             before_commit()
-        self._commit(batch, rows.columns, touched)
+        self._commit(_change(batch, 1), rows.columns, touched, self.withdrawn())
         return touched
 
+    def withdraw(self, batch: int, restored: DataFrame, batch_col: str, before_commit: Callable[[], None] | None = None) -> None:
+        """Take a batch's rows out for good and put ``restored`` in, each under the batch that it names in
+        ``batch_col``; one statement does both and records the withdrawal."""
+        self.sweep(state_before=False)
+        last = int(_APPLIED.search(self._view_text()).group(1))  # the first number not in use
+        target = self.read().schema
+        segment = F.concat_ws("-", F.lit(f"{last:0{_DIGITS + _SINCE}d}"), F.lpad(F.col(batch_col).cast("string"), _DIGITS, "0"), F.lit(uuid.uuid4().hex[:8]))
+        self._tidy = False
+        self._write(align_to_target(restored, target).withColumn(SEGMENT, segment))
+        self._tidy = True
+        if before_commit is not None:
+            before_commit()
+        replaced = {s for s in self.live() if s.split("-")[1] == _number(batch)}
+        self._commit(f"{last + 1:0{_DIGITS + _SINCE}d}", target.names, replaced, self.withdrawn() | {batch})
+
     def _holding(self, rows: DataFrame, unique_key: KeySpec) -> set[str]:
         """The live segments that hold a key of ``rows``; there are at most as many as batches."""
         live = self.live()
@@ -166,6 +201,24 @@ class SegmentedTable:
         return {r[0] for r in stored.join(wanted, list(keys), "left_semi").select(SEGMENT).distinct().collect()}
 
 
+def withdraw_batch(table: SegmentedTable, source: DataFrame, batch_col: str, unique_key: KeySpec, batch: int,
+                   before_commit: Callable[[], None] | None = None) -> None:
+    """Undo one batch of an upserted table, as if it had never been loaded.
+
+    The rows that it replaced come back from ``source``, unless a later batch holds their key. A
+    batch that was withdrawn or never loaded changes nothing.
+    """
+    if table.lacks(batch) or batch in table.withdrawn():
+        return
+    keys = {f"__key{i}": k for i, k in enumerate(key_columns(unique_key))}
+    keyed = source.withColumns(keys)
+    counts = ~F.col(batch_col).isin([batch, *table.withdrawn()]) & (F.col(batch_col) <= table.applied())
+    others = keyed.filter(counts).join(keyed.filter(F.col(batch_col) == batch).select(*keys).distinct(), list(keys), "left_semi")
+    latest = others.groupBy(*keys).agg(F.max(batch_col).alias(batch_col)).filter(F.col(batch_col) < batch)
+    restored = others.join(latest, [*keys, batch_col], "left_semi").select(*source.columns)
+    table.withdraw(batch, restored, batch_col, before_commit)
+
+
 def load_batches(table: SegmentedTable, source: DataFrame, batch_col: str, unique_key: KeySpec | None = None,
                  select: Callable[[DataFrame], DataFrame] | None = None, before_commit: Callable[[int], None] | None = None,
                  after_batch: Callable[[int], None] | None = None) -> DataFrame:

@@ -15,11 +15,9 @@ after it.
 from __future__ import annotations
 
 import re
-import shutil
 import time
 import uuid
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,13 +31,6 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _local_path(path: str) -> str | None:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return parsed.path
-    return None
-
-
 @dataclass
 class Warehouse:
     """A database of stored tables and views rooted in a shared folder."""
@@ -110,10 +101,10 @@ class Warehouse:
         return path
 
     def discard(self, path: str) -> None:
-        """Remove a staged version this object wrote and never published."""
-        local = _local_path(path)
-        if path in self._made and local is not None:
-            shutil.rmtree(local, ignore_errors=True)
+        """Remove a version that this object wrote and no table uses, on any file system."""
+        if path in self._made:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
             self._made.discard(path)
 
     def publish(self, name: str, path: str, partition_by: list[str] | None = None) -> None:
