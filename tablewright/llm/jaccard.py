@@ -43,7 +43,7 @@ SHINGLE_WORDS, PERCENT = 5, 80
 #: Common shingles are looked for in about so many documents, and occur in at least so many of these.
 SAMPLE, COMMON = 20_000, 20
 #: Shingles packed at a time, and turns of comparing buckets with their most central set.
-PACKED, TURNS = 1 << 20, 3
+PACKED, TURNS = 1 << 18, 3
 LOW = np.uint64((1 << 52) - 1)
 
 
