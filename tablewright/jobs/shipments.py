@@ -397,8 +397,8 @@ def constraint_primary_key_batch_lines(spark: SparkSession, data_dir: str) -> Da
 
 def audit_incremental_vs_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null-safe diff of the incrementally maintained table against a full rebuild."""
-    from tablewright.operators.quality import diff_summary
+    from tablewright.operators.bucket_diff import diff_summary_by_bucket
     from tablewright.jobs.common import SHIPMENT_COLUMNS
     incremental = incremental_upsert_shipments(spark, data_dir)
     rebuilt = full_refresh_shipments_current(spark, data_dir)
-    return diff_summary(incremental, rebuilt, SHIPMENT_COLUMNS, null_safe=True)
+    return diff_summary_by_bucket(incremental, rebuilt, SHIPMENT_COLUMNS, null_safe=True)
