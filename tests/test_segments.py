@@ -45,7 +45,7 @@ def test_a_stop_before_any_catalog_change_leaves_whole_batches(spark, wh, key, w
             continue
         wh.spark = spark
         break
-    assert stops > 6
+    assert stops == 6  # without a key every third of the five changes, with one each of the six
 
 
 def test_files_of_a_write_that_the_catalog_never_saw_stay_invisible_and_go(spark, wh):
