@@ -226,6 +226,7 @@ def load_batches(table: SegmentedTable, source: DataFrame, batch_col: str, uniqu
 
     Without a key they are appended. ``select`` may narrow a batch once the table exists.
     """
+    table._tidy = False  # another run may have stopped since
     done = table.applied()
     for batch in batch_ids(source, batch_col):
         if done is not None and batch <= done:
