@@ -16,7 +16,8 @@ batch long and an executor loss re-runs at most the current batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +125,29 @@ def batch_ids(source: DataFrame, batch_col: str) -> list:
             if r[0] is not None]
 
 
+#: Rows in a file of a split source, so that several tasks can share a batch.
+ROWS_PER_FILE = 100_000
+
+
+@contextmanager
+def split_batches(wh: Warehouse, name: str, source: DataFrame, batch_col: str, batches: list) -> Iterator[Callable[[object], DataFrame]]:
+    """Gives a function from a batch id to its rows, for the ascending ``batches`` that wait.
+
+    If several wait, the source is read once and stored by batch for the time of the load. Each
+    batch then costs a read of its own rows, wherever they lie in the source, and Spark knows its
+    size, so that a small batch is broadcast and the stored table is not shuffled to meet it.
+    """
+    if len(batches) < 2:
+        yield lambda batch: source.filter(F.col(batch_col) == F.lit(batch))
+        return
+    waiting = source.filter(F.col(batch_col) >= F.lit(batches[0])).withColumn("__batch", F.col(batch_col))
+    path = wh.stage(f"{name}__waiting", waiting, partition_by=["__batch"], rows_per_file=ROWS_PER_FILE)
+    try:
+        yield lambda batch: wh.spark.read.schema(source.schema).parquet(f"{path}/__batch={batch}")
+    finally:
+        wh.discard(path)
+
+
 def apply_batches(wh: Warehouse, name: str, source: DataFrame, batch_col: str,
                   step: Callable[[DataFrame | None, DataFrame, object], DataFrame],
                   on_commit: Callable[[object], None] | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.incremental import KeySpec, align_to_target, delete_by_keys, key_columns
-from tablewright.plans.runs import batch_ids
+from tablewright.plans.runs import batch_ids, split_batches
 from tablewright.plans.warehouse import Warehouse, _quote
 
 SEGMENT = "load_segment"
@@ -228,13 +228,13 @@ def load_batches(table: SegmentedTable, source: DataFrame, batch_col: str, uniqu
     """
     table._tidy = False  # another run may have stopped since
     done = table.applied()
-    for batch in batch_ids(source, batch_col):
-        if done is not None and batch <= done:
-            continue
-        rows = source.filter(F.col(batch_col) == F.lit(batch))
-        if select is not None and table.applied() is not None:
-            rows = select(rows)
-        table.upsert(rows, batch, unique_key, None if before_commit is None else lambda b=batch: before_commit(b))
-        if after_batch is not None:
-            after_batch(batch)
+    waiting = [b for b in batch_ids(source, batch_col) if done is None or b > done]
+    with split_batches(table.wh, table.name, source, batch_col, waiting) as rows_of:
+        for batch in waiting:
+            rows = rows_of(batch)
+            if select is not None and table.applied() is not None:
+                rows = select(rows)
+            table.upsert(rows, batch, unique_key, None if before_commit is None else lambda b=batch: before_commit(b))
+            if after_batch is not None:
+                after_batch(batch)
     return table.read()

@@ -89,10 +89,10 @@ class Warehouse:
         return f"{self.root}/tables/{name}/v{seq:020d}-{tag}"
 
     def stage(self, name: str, df: DataFrame, tag: str = "",
-              partition_by: list[str] | None = None) -> str:
-        """Write ``df`` to a new version folder without publishing it."""
+              partition_by: list[str] | None = None, rows_per_file: int = 0) -> str:
+        """Write ``df`` to a new version folder without publishing it; 0 rows a file set no bound."""
         path = self._new_version_path(name, tag)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         self._made.add(path)

@@ -94,3 +94,20 @@ def test_stored_rows_after_every_batch(spark, small_dir):
         assert r.superseded_rows <= before.live_rows
     for r in found:
         assert r.live_rows == shipments.shipments_current_model(src.filter(F.col("batch_id") <= r.batch_id)).count()
+
+
+def counted(rows, seen):
+    """``rows`` from a source that adds to ``seen`` each row that is read from it."""
+    def count(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+    return rows.mapInArrow(count, rows.schema)
+
+
+@pytest.mark.parametrize("key, wanted", [("k", LAST), (None, BATCHES)])
+def test_a_load_reads_its_source_once_for_all_batches(spark, wh, key, wanted):
+    seen = spark.sparkContext.accumulator(0)
+    assert rows(load_batches(SegmentedTable(wh, "t"), counted(source(spark), seen), "batch", key)) == sorted(wanted, key=repr)
+    assert seen.value == 2 * len(BATCHES)  # once for the batch ids, once for the rows
+    assert not any("waiting" in p for p in wh._made)
