@@ -157,6 +157,26 @@ class SegmentedTable:
         """Add all ``rows``; nothing stored is read or written again."""
         self.upsert(rows, batch, None, before_commit)
 
+    def append_batches(self, source: DataFrame, batch_col: str, batches: list[int], before_commit: Callable[[int], None] | None = None,
+                       after_batch: Callable[[int], None] | None = None) -> None:
+        """Add all rows of the ascending ``batches``: one job writes their segments, then each batch takes
+        effect by a statement of its own. After a stop, the batches that are not in effect are swept."""
+        for batch in batches:
+            _number(batch)
+        rows = self._begin(source.filter(F.col(batch_col).isin(batches)), batches[0])
+        number = F.lpad(F.col(batch_col).cast("string"), _DIGITS, "0")
+        segment = F.concat(number, F.lit(f"{0:0{_SINCE}d}-"), number, F.lit(f"-{uuid.uuid4().hex[:8]}"))
+        self._tidy = False
+        self._write(rows.withColumn(SEGMENT, segment))
+        self._tidy = True
+        withdrawn = self.withdrawn()
+        for batch in batches:
+            if before_commit is not None:
+                before_commit(batch)
+            self._commit(_change(batch, 1), rows.columns, set(), withdrawn)
+            if after_batch is not None:
+                after_batch(batch)
+
     def upsert(self, rows: DataFrame, batch: int, unique_key: KeySpec | None,
                before_commit: Callable[[], None] | None = None) -> set[str]:
         """Delete the stored rows whose key ``rows`` hold, then insert all ``rows``; returns the
@@ -190,6 +210,11 @@ class SegmentedTable:
         replaced = {s for s in self.live() if s.split("-")[1] == _number(batch)}
         self._commit(f"{last + 1:0{_DIGITS + _SINCE}d}", target.names, replaced, self.withdrawn() | {batch})
 
+    def sharing_keys(self, rows: DataFrame, unique_key: list[str]) -> DataFrame:
+        """The stored rows whose key ``rows`` hold; only segments with such a key are read in full."""
+        found = self._rows(self._holding(rows, unique_key)).drop(SEGMENT)
+        return found.join(rows.select(*unique_key).dropna().dropDuplicates(), unique_key, "left_semi").select(*found.columns)
+
     def _holding(self, rows: DataFrame, unique_key: KeySpec) -> set[str]:
         """The live segments that hold a key of ``rows``; there are at most as many as batches."""
         live = self.live()
@@ -229,6 +254,9 @@ def load_batches(table: SegmentedTable, source: DataFrame, batch_col: str, uniqu
     table._tidy = False  # another run may have stopped since
     done = table.applied()
     waiting = [b for b in batch_ids(source, batch_col) if done is None or b > done]
+    if waiting and select is None and not key_columns(unique_key):
+        table.append_batches(source, batch_col, waiting, before_commit, after_batch)
+        return table.read()
     with split_batches(table.wh, table.name, source, batch_col, waiting) as rows_of:
         for batch in waiting:
             rows = rows_of(batch)
