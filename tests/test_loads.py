@@ -1,5 +1,6 @@
 """Loads with quarantine, change feed, profile and withdrawal against plain definitions."""
 
+import datetime as dt
 import random
 
 import pytest
@@ -7,10 +8,13 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs import reference_sql as sql
 from tablewright.jobs import shipment_loads
-from tablewright.plans.feeds import keep_profile, load_with_changes
+from tablewright.operators.contracts import Check
+from tablewright.operators.snapshot import TimestampStrategy
+from tablewright.plans.feeds import keep_history, keep_profile, load_with_changes, load_with_quarantine
 from tablewright.plans.segments import SegmentedTable, load_batches, withdraw_batch
 
 from .helpers import duck, spark_bag, sql_bag
+from .test_segments import counted, files
 
 
 def random_rows(seed, n=120):
@@ -87,3 +91,34 @@ def test_withdrawn_batches_leave_no_trace(spark, wh):
     assert table.withdrawn() == {3, 4} and spark_bag(table.read()) == without(3, 4)
     withdraw_batch(table, source, "batch", "k", 5)
     assert spark_bag(table.read()) == without(3, 4, 5)
+
+
+LOADS = {
+    "profile": lambda wh, rows: keep_profile(SegmentedTable(wh, "p"), rows, "batch"),
+    "changes": lambda wh, rows: load_with_changes(SegmentedTable(wh, "t"), SegmentedTable(wh, "f"), rows, "batch", ["k"], ["v", "w"]),
+    "quarantine": lambda wh, rows: load_with_quarantine(SegmentedTable(wh, "t"), SegmentedTable(wh, "r"), rows, "batch", ["k"], [Check("w > 0", "w")]),
+}
+
+
+@pytest.mark.parametrize("load", LOADS)
+def test_these_loads_read_their_source_once(spark, wh, load):
+    seen = spark.sparkContext.accumulator(0)
+    LOADS[load](wh, counted(spark.createDataFrame(random_rows(7, 40), SCHEMA), seen))
+    assert seen.value == 2 * 40
+
+
+def test_a_run_of_a_batch_fed_history_leaves_other_versions_where_they_are(spark, wh):
+    schema = "batch long, k int, v string, updated_at timestamp_ntz"
+    at = [dt.datetime(2024, 1, day) for day in range(1, 5)]
+    first = spark.range(100_000).select(F.lit(1).cast("long").alias("batch"), F.col("id").cast("int").alias("k"),
+                                        F.uuid().alias("v"), F.lit(at[0]).cast("timestamp_ntz").alias("updated_at"))
+    history, strategy = SegmentedTable(wh, "h"), TimestampStrategy(["k"], "updated_at", one_row_per_key=True)
+    keep_history(history, first, "batch", strategy)
+    keep_history(history, spark.createDataFrame([(2, -1, "a", at[1]), (2, None, "n", at[1])], schema), "batch", strategy)
+    before = files(history)
+    later = [(3, -1, "b", at[2]), (3, None, "n", at[1]), (4, -1, "late", at[0]), (4, -2, "c", at[3])]
+    keep_history(history, spark.createDataFrame(later, schema), "batch", strategy)
+    assert sum(size for f, size in files(history).items() if f not in before) < sum(before.values()) / 10
+    found = history.read().filter("k IS NULL OR k < 0").select("k", "v", "scd_valid_from", "scd_valid_to").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        [(-1, "a", at[1], at[2]), (-1, "b", at[2], None), (-2, "c", at[3], None), (None, "n", at[1], None), (None, "n", at[1], None)], key=repr)
