@@ -119,3 +119,10 @@ def test_seeds_with_values_that_would_change_fail(spark, text):
 def test_seed_columns_without_a_declared_type_are_kept(spark, wh):
     rows = load_seed(wh, "partly", seed(spark, "a,b\n7,1.50\n"), [("a", "string")])
     assert tuple(rows.first())[:2] == ("7", 1.5)
+
+
+def test_runs_that_rewrite_a_table_keep_one_earlier_version(spark, wh):
+    for run in range(1, 6):
+        incremental_run(wh, "t", lambda now, run=run: spark.createDataFrame([(1, run), (-run, run)], "id int, n int"), "id")
+    assert len(os.listdir(f"{wh.root.removeprefix('file:')}/tables/t")) == 2
+    assert sorted(map(tuple, wh.read("t").collect())) == [(-5, 5), (-4, 4), (-3, 3), (-2, 2), (-1, 1), (1, 5)]
