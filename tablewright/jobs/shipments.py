@@ -8,7 +8,7 @@ part can never be matched, so every load keeps them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.scalars import ntz_literal, string_add, timestamp_add
@@ -157,14 +157,18 @@ def incremental_new_rows_by_watermark(spark: SparkSession, data_dir: str) -> Dat
     """``shipments_feed`` as an incremental model filtering on ``updated_at``.
 
     Of each later batch only the rows newer than anything in the table are appended; late rows are
-    dropped for good. The newest rows came with the last batch that added any, so only that part
-    of the table is read for the greatest ``updated_at``.
+    dropped for good. Whatever a batch adds, the greatest ``updated_at`` in the table is afterwards
+    that of all batches so far, so the limits of all waiting batches are known before any is loaded.
     """
     table = SegmentedTable(Warehouse.for_run(spark, "feed"), "shipments_feed")
 
-    def newer(batch):
-        watermark = table.newest().agg(F.max("updated_at")).first()[0]
-        return batch if watermark is None else batch.filter(F.col("updated_at") > ntz_literal(watermark))
+    def newer(rows):
+        stored = None if table.applied() is None else table.newest().agg(F.max("updated_at")).first()[0]
+        before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row per batch
+        limits = rows.groupBy("batch_id").agg(F.max("updated_at").alias("__newest")).select(
+            "batch_id", F.greatest(F.max("__newest").over(before), F.lit(None) if stored is None else ntz_literal(stored)).alias("__limit"))
+        return rows.join(F.broadcast(limits), "batch_id").filter(
+            F.col("__limit").isNull() | (F.col("updated_at") > F.col("__limit"))).select(rows.columns)
 
     return load_batches(table, shipments(spark, data_dir), "batch_id", select=newer)
 

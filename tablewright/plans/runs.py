@@ -128,6 +128,16 @@ def batch_ids(source: DataFrame, batch_col: str) -> list:
             if r[0] is not None]
 
 
+@contextmanager
+def stored_once(wh: Warehouse, name: str, source: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``source``, computed once and stored for the time of a load that reads them repeatedly."""
+    path = wh.stage(f"{name}__waiting", source)
+    try:
+        yield wh.spark.read.schema(source.schema).parquet(path)
+    finally:
+        wh.discard(path)
+
+
 #: Rows in a file of a split source, so that several tasks can share a batch.
 ROWS_PER_FILE = 100_000
 

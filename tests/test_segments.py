@@ -111,3 +111,35 @@ def test_a_load_reads_its_source_once_for_all_batches(spark, wh, key, wanted):
     assert rows(load_batches(SegmentedTable(wh, "t"), counted(source(spark), seen), "batch", key)) == sorted(wanted, key=repr)
     assert seen.value == 2 * len(BATCHES)  # once for the batch ids, once for the rows
     assert not any("waiting" in p for p in wh._made)
+
+
+def state_after(rows_in, batch):
+    """The table by its definition: each batch deletes the rows with its keys, then adds its own."""
+    held = []
+    for b in sorted({r[0] for r in rows_in if r[0] <= batch}):
+        new = [r for r in rows_in if r[0] == b]
+        held = [r for r in held if r[1] is None or r[1] not in {n[1] for n in new}] + new
+    return sorted(held, key=repr)
+
+
+def test_waiting_batches_are_written_together_and_take_effect_one_by_one(spark, wh, monkeypatch):
+    writes, write = [], SegmentedTable._write
+    monkeypatch.setattr(SegmentedTable, "_write", lambda table, rows: (writes.append(table.name), write(table, rows)))
+    table, seen = SegmentedTable(wh, "t"), []
+    more = [*BATCHES, (5, 1, "e"), (5, 5, "e"), (6, 5, "f"), (6, None, "f")]
+
+    def check(batch):
+        seen.append(batch)
+        assert rows(table.read()) == state_after(more, batch) and table.live_rows() == len(state_after(more, batch))
+
+    def stop(batch):
+        if batch == 4:
+            raise Stopped
+
+    with pytest.raises(Stopped):
+        load_batches(table, source(spark), "batch", "k", before_commit=stop, after_batch=check)
+    # What batch 4 was to replace is decided anew, as its rows may be others by now.
+    changed = [r for r in more if r[0] != 4] + [(4, 2, "d")]
+    load_batches(SegmentedTable(wh, "t"), spark.createDataFrame(changed, "batch long, k int, v string"), "batch", "k")
+    assert seen == [1, 2, 3] and len(writes) == 2
+    assert rows(table.read()) == state_after(changed, 6)
