@@ -122,3 +122,18 @@ def test_a_run_of_a_batch_fed_history_leaves_other_versions_where_they_are(spark
     found = history.read().filter("k IS NULL OR k < 0").select("k", "v", "scd_valid_from", "scd_valid_to").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(
         [(-1, "a", at[1], at[2]), (-1, "b", at[2], None), (-2, "c", at[3], None), (None, "n", at[1], None), (None, "n", at[1], None)], key=repr)
+
+
+LOADS_AT_ONCE = LOADS | {
+    "upsert": lambda wh, rows: load_batches(SegmentedTable(wh, "t"), rows, "batch", "k"),
+    "history": lambda wh, rows: keep_history(SegmentedTable(wh, "t"), rows.select("batch", "k", F.timestamp_seconds("batch").alias("updated_at")).distinct(),
+                                             "batch", TimestampStrategy(["k"], "updated_at", one_row_per_key=True)),
+}
+
+
+@pytest.mark.parametrize("load", LOADS_AT_ONCE)
+def test_waiting_batches_are_written_together(spark, wh, load, monkeypatch):
+    written, write = [], SegmentedTable._write
+    monkeypatch.setattr(SegmentedTable, "_write", lambda table, rows: (written.append(table.name), write(table, rows)))
+    LOADS_AT_ONCE[load](wh, spark.createDataFrame(random_rows(9, 40), SCHEMA))
+    assert len(written) == len(set(written))
