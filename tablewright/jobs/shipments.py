@@ -140,7 +140,7 @@ def reclaim_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
     def sweep(batch):
         table.sweep()
-        live = table.read().count()
+        live = table.live_rows()
         report.append((batch, live, table.stored_rows() - live))
 
     load_batches(table, shipments(spark, data_dir), "batch_id", LINE_KEY, after_batch=sweep)
