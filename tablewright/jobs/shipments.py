@@ -36,8 +36,9 @@ from tablewright.plans.runs import (
     materialize_table,
     materialize_view,
     split_batches,
+    stored_once,
 )
-from tablewright.plans.segments import SegmentedTable, load_batches
+from tablewright.plans.segments import SINCE, UNTIL, SegmentedTable, load_batches, successions
 from tablewright.plans.warehouse import Warehouse
 from tablewright.sources.tables import read_source
 
@@ -69,20 +70,44 @@ def shipments_current_model(batches: DataFrame) -> DataFrame:
     return current_lines(batches).unionByName(batches.filter(key_is_null(LINE_KEY)))
 
 
+def fees_by_line(lines: DataFrame, *by: str) -> DataFrame:
+    """The fee of every line in each of its groups, and in each value of ``by``; exact copies count once."""
+    distinct_rows = lines.filter(F.col("account_code").isNotNull()).dropDuplicates()
+    return distinct_rows.withColumn("ship_day", F.to_date("updated_at")).groupBy(*FEE_GROUP, *LINE_KEY, *by).agg(F.sum("fee").alias("fee"))
+
+
 def account_daily_fees(lines: DataFrame) -> DataFrame:
     """Fees per account, currency and update day over current lines.
 
     Exact copies count once; ``lines`` counts distinct line keys. Two partial
     aggregates: first per (group, line), then per group.
     """
-    distinct_rows = lines.filter(F.col("account_code").isNotNull()).dropDuplicates()
-    per_line = (distinct_rows.withColumn("ship_day", F.to_date("updated_at"))
-                .groupBy(*FEE_GROUP, *LINE_KEY).agg(F.sum("fee").alias("fee")))
-    return (per_line.groupBy(*FEE_GROUP)
+    return (fees_by_line(lines).groupBy(*FEE_GROUP)
             .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
                  F.sum("fee").cast("decimal(22,2)").alias("total_fee")))
 
 
+def account_daily_fees_by_batch(lines: DataFrame) -> DataFrame:
+    """The daily fees after every batch, for lines that came with the batch ``SINCE``.
+
+    One row per group and batch that changes it, valid until the batch ``UNTIL``; no ``lines`` are left
+    in a group that disappears. What a line adds to its group, the next batch that holds its key takes
+    away again, so a group's fees are a running sum with one row per batch.
+    """
+    steps = successions(lines, {k: F.col(k) for k in LINE_KEY})
+    changes = fees_by_line(lines, SINCE).join(steps, [*LINE_KEY, SINCE]).select(*FEE_GROUP, F.inline(F.array(
+        F.struct(F.col(SINCE), F.lit(1).alias("lines"), F.col("fee")),
+        F.struct(F.col(UNTIL).alias(SINCE), F.lit(-1).alias("lines"), (-F.col("fee")).alias("fee")))))
+    changed = (changes.filter(F.col(SINCE).isNotNull()).groupBy(*FEE_GROUP, SINCE)
+               .agg(F.sum("lines").alias("lines"), F.sum("fee").alias("fee"),
+                    F.sum(F.when(F.col("fee").isNotNull(), F.col("lines"))).alias("priced"))
+               .filter("lines <> 0 OR fee <> 0 OR priced <> 0"))
+    order = Window.partitionBy(*FEE_GROUP).orderBy(SINCE)
+    return changed.select(*FEE_GROUP, F.sum("lines").over(order).alias("lines"),
+                          F.when(F.sum("priced").over(order) > 0, F.sum("fee").over(order)).cast("decimal(22,2)").alias("total_fee"),
+                          SINCE, F.lead(SINCE).over(order).alias(UNTIL))
+
+
 def open_shipments_sql(table: str) -> str:
     """View text: current lines of a stored current-lines table not yet finished."""
     finished = ", ".join(f"'{s}'" for s in FINISHED_STATUSES)
@@ -212,45 +237,53 @@ def materialize_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def maintain_account_daily_fees(wh: Warehouse, source: DataFrame) -> DataFrame:
-    """Keep ``shipments_current`` and ``account_daily_fees`` up to date, batch by batch.
+    """Keep ``account_daily_fees`` up to date, batch by batch, beside the current lines that it sums up.
 
     A batch affects the groups its keys' old current rows sat in and the groups
-    its new rows land in. Those groups are recomputed from the updated current
-    lines; all other groups are kept as stored. A group whose lines all moved
-    away disappears. Both tables carry the batch in their version tags: a
-    restart resumes after the last batch both hold, and rebuilds the fees in
-    full if a stop fell between the two commits.
+    its new rows land in. Only those get new rows; a group whose lines all moved
+    away disappears. The fees after each of the waiting batches are worked out
+    together, and each batch takes effect by a statement of its own. The lines follow
+    when all fees are in effect: after a stop, the fees go on from their own last
+    batch. Fees that are behind the lines are rebuilt in full.
     """
-    lines_done = last_batch(wh, SHIPMENTS_CURRENT)
-    fees_done = last_batch(wh, ACCOUNT_DAILY_FEES)
-    if lines_done is not None and fees_done != lines_done:
-        wh.replace(ACCOUNT_DAILY_FEES, account_daily_fees(current_lines(wh.read(SHIPMENTS_CURRENT))),
-                   f"b{lines_done}")
-    for bid in batch_ids(source, "batch_id"):
-        if lines_done is not None and bid <= lines_done:
-            continue
-        batch = source.filter(F.col("batch_id") == F.lit(bid))
-        if wh.kind(SHIPMENTS_CURRENT) is None:
-            wh.replace(SHIPMENTS_CURRENT, batch, f"b{bid}")
-            wh.replace(ACCOUNT_DAILY_FEES, account_daily_fees(current_lines(batch)), f"b{bid}")
-            continue
-        before = wh.read(SHIPMENTS_CURRENT)
-        keyed_before = before.filter(~key_is_null(LINE_KEY))
-        moved = keyed_before.join(batch.select(*LINE_KEY).dropna().dropDuplicates(), LINE_KEY, "left_semi")
-        affected = (moved.unionByName(batch.filter(~key_is_null(LINE_KEY)))
-                    .filter(F.col("account_code").isNotNull())
-                    .select("account_code", "currency", F.to_date("updated_at").alias("ship_day"))
-                    .distinct())
-        affected = wh.spark.read.parquet(wh.stage(f"{ACCOUNT_DAILY_FEES}__affected", affected, f"b{bid}"))
-        wh.replace(SHIPMENTS_CURRENT, incremental_upsert(before, batch, LINE_KEY), f"b{bid}")
-        after = wh.read(SHIPMENTS_CURRENT)
-        touched_lines = (after.filter(~key_is_null(LINE_KEY))
-                         .withColumn("ship_day", F.to_date("updated_at"))
-                         .join(affected, FEE_GROUP, "left_semi").drop("ship_day"))
-        fresh = account_daily_fees(touched_lines)
-        kept = delete_by_keys(wh.read(ACCOUNT_DAILY_FEES), affected, FEE_GROUP)
-        wh.replace(ACCOUNT_DAILY_FEES, kept.unionByName(fresh), f"b{bid}")
-    return wh.read(ACCOUNT_DAILY_FEES)
+    fees = SegmentedTable(wh, ACCOUNT_DAILY_FEES)
+    fees.sweep(state_before=False)
+    lines_done, fees_done = last_batch(wh, SHIPMENTS_CURRENT), fees.applied()
+    if lines_done is not None and (fees_done is None or fees_done < lines_done):
+        rebuilt = account_daily_fees(current_lines(wh.read(SHIPMENTS_CURRENT)))
+        fees.write_batches(rebuilt.withColumns({SINCE: F.lit(lines_done), UNTIL: F.lit(None).cast("long")}), [lines_done],
+                           fees.live(), lambda old: old.withColumn(UNTIL, F.lit(lines_done)))
+        fees_done = lines_done
+    waiting = [b for b in batch_ids(source, "batch_id") if lines_done is None or b > lines_done]
+    if not waiting:
+        return fees.read()
+    with stored_once(wh, SHIPMENTS_CURRENT, source.filter(F.col("batch_id") >= waiting[0])) as rows:
+        if late := [b for b in waiting if fees_done is None or b > fees_done]:
+            _add_daily_fees(fees, rows, None if lines_done is None else wh.read(SHIPMENTS_CURRENT), late)
+        lines = shipments_current_model(rows)
+        if lines_done is not None:
+            lines = incremental_upsert(wh.read(SHIPMENTS_CURRENT), lines, LINE_KEY)
+        wh.replace(SHIPMENTS_CURRENT, lines, f"b{waiting[-1]}")
+    return fees.read()
+
+
+def _add_daily_fees(fees: SegmentedTable, rows: DataFrame, stored: DataFrame | None, batches: list) -> None:
+    """Let the ``batches`` among ``rows`` take effect on the fees; ``stored`` are the current lines before all ``rows``."""
+    lines = rows.withColumn(SINCE, F.col("batch_id"))
+    if stored is not None:
+        # Only groups that the rows land in or leave; -1 comes before every batch.
+        group = [F.col("account_code"), F.col("currency"), F.to_date("updated_at")]
+        moved = stored.join(rows.select(*LINE_KEY).dropna().distinct(), LINE_KEY, "left_semi")
+        affected = rows.unionByName(moved).select(F.struct(*group).alias("__group")).distinct()
+        before = stored.withColumn("__group", F.struct(*group)).join(affected, "__group", "left_semi").drop("__group")
+        lines = lines.unionByName(before.withColumn(SINCE, F.lit(-1).cast("long")))
+    with stored_once(fees.wh, fees.name, account_daily_fees_by_batch(lines).filter(F.col(SINCE) >= batches[0])) as found:
+        touched, key = set(), F.struct(*FEE_GROUP)  # structs are equal also where a part is NULL
+        if fees.applied() is not None:
+            touched = fees.holding(found, key)
+        ends = found.groupBy(key.alias("__group")).agg(F.min(SINCE).alias(UNTIL))
+        fees.write_batches(found.filter("lines > 0"), batches, touched,
+                           lambda old: old.withColumn("__group", key).join(ends, "__group", "left").drop("__group"))
 
 
 def incremental_account_daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:

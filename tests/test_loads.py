@@ -2,12 +2,13 @@
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.jobs import reference_sql as sql
-from tablewright.jobs import shipment_loads
+from tablewright.jobs import shipment_loads, shipments
 from tablewright.operators.contracts import Check
 from tablewright.operators.snapshot import TimestampStrategy
 from tablewright.plans.feeds import keep_history, keep_profile, load_with_changes, load_with_quarantine
@@ -137,3 +138,27 @@ def test_waiting_batches_are_written_together(spark, wh, load, monkeypatch):
     monkeypatch.setattr(SegmentedTable, "_write", lambda table, rows: (written.append(table.name), write(table, rows)))
     LOADS_AT_ONCE[load](wh, spark.createDataFrame(random_rows(9, 40), SCHEMA))
     assert len(written) == len(set(written))
+
+
+def test_daily_fees_are_right_after_every_batch_and_written_once(spark, wh, monkeypatch):
+    rng, day = random.Random(4), dt.datetime(2024, 1, 1)
+    rows = [(rng.randrange(1, 7), rng.choice([None, 1, 2, 3, 4]), rng.choice([1, 1, 2]), rng.choice(["a", "b", None]), rng.choice(["EUR", "USD", None]),
+             day + dt.timedelta(days=rng.randrange(2)), rng.choice([None, None, Decimal("1.50"), Decimal("-2.25")])) for _ in range(90)]
+    source = spark.createDataFrame(rows + rows[:9], "batch_id long, shipment_id long, line_no int, account_code string, currency string, updated_at timestamp_ntz, fee decimal(12,2)")
+    writes, seen, write, commit = [], [], SegmentedTable._write, SegmentedTable._commit
+
+    def check(table, *args):
+        commit(table, *args)
+        seen.append(table.applied())
+        wanted = shipments.account_daily_fees(shipments.current_lines(source.filter(F.col("batch_id") <= seen[-1])))
+        assert spark_bag(table.read()) == spark_bag(wanted)
+        if seen == [1, 2, 3, 4, 5]:
+            raise InterruptedError
+
+    monkeypatch.setattr(SegmentedTable, "_write", lambda table, rows: (writes.append(table.name), write(table, rows)))
+    monkeypatch.setattr(SegmentedTable, "_commit", check)
+    shipments.maintain_account_daily_fees(wh, source.filter("batch_id < 3"))
+    with pytest.raises(InterruptedError):
+        shipments.maintain_account_daily_fees(wh, source)
+    shipments.maintain_account_daily_fees(wh, source)  # goes on with batch 6
+    assert seen == [1, 2, 3, 4, 5, 6] and len(writes) == 3
