@@ -12,6 +12,8 @@ from tablewright.plans.warehouse import Warehouse
 
 #: A rate and a line must agree in these columns.
 LANE = ["depot_code", "carrier", "service_level", "currency"]
+#: What the audit needs to know of a line.
+AUDITED = ["batch_id", "shipment_id", "line_no", "fee", *LANE, "weight_kg", "updated_at"]
 #: Weights of 2**TOP_BIN kg and more share a bin.
 TOP_BIN = 20
 
@@ -45,13 +47,15 @@ def binned_rates(rates: DataFrame, last_day) -> DataFrame:
             .withColumn("month", F.explode(F.sequence(month(F.col("valid_from")), last_month))))
 
 
-def fee_audit(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def fee_audit(lines: DataFrame, rates: DataFrame, dated: DataFrame | None = None) -> DataFrame:
     """Fee, list price and their difference for every distinct line.
 
     The list price is the one valid from the latest date, the lowest if several are. Lines and rates
-    meet by lane, weight bin and month; copies of a line and further rates for it go in one aggregate.
+    meet by lane, weight bin and month; further rates for a line go in one aggregate. Lines that differ
+    only in other columns, such as long notes, travel as one row with their number. ``dated`` may name
+    rows that include the lines and are cheaper to read for their last day.
     """
-    last_day = lines.agg(F.to_date(F.max("updated_at"))).first()[0]
+    last_day = (lines if dated is None else dated).agg(F.to_date(F.max("updated_at"))).first()[0]
     rates = binned_rates(rates, last_day).alias("r")
     day = F.to_date("l.updated_at")
     applies = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in LANE]
@@ -59,12 +63,15 @@ def fee_audit(lines: DataFrame, rates: DataFrame) -> DataFrame:
                 F.col("r.weight_from_kg") <= F.col("l.weight_kg"),
                 F.col("r.weight_to_kg").isNull() | (F.col("l.weight_kg") < F.col("r.weight_to_kg")),
                 F.col("r.valid_from") <= day, F.col("r.valid_until").isNull() | (day < F.col("r.valid_until"))]
-    rated = lines.alias("l").join(rates, applies, "left").select("l.*", F.struct("r.valid_from", -F.col("r.price")).alias("rate"))
-    best = rated.groupBy(*lines.columns).agg((-F.max("rate").getField("col2")).cast("decimal(12,2)").alias("list_price"))
-    return best.select("shipment_id", "line_no", "fee", "list_price", (F.col("fee") - F.col("list_price")).alias("fee_difference"))
+    audited = lines.distinct().groupBy(*[c for c in lines.columns if c in AUDITED]).agg(F.count(F.lit(1)).cast("int").alias("alike"))
+    rated = audited.alias("l").join(rates, applies, "left").select("l.*", F.struct("r.valid_from", -F.col("r.price")).alias("rate"))
+    best = rated.groupBy(*audited.columns).agg((-F.max("rate").getField("col2")).cast("decimal(12,2)").alias("list_price"))
+    return best.withColumn("place", F.explode(F.sequence(F.lit(1), "alike"))).select(
+        "shipment_id", "line_no", "fee", "list_price", (F.col("fee") - F.col("list_price")).alias("fee_difference"))
 
 
 def shipment_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee of every current shipment line beside its price in the loaded rate cards."""
     rates = load_rate_cards(Warehouse.for_run(spark, "fee_audit"), rate_card_files(spark, data_dir))
-    return fee_audit(current_lines(shipments(spark, data_dir)), rates)
+    source = shipments(spark, data_dir)
+    return fee_audit(current_lines(source), rates, dated=source)

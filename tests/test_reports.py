@@ -55,6 +55,19 @@ def test_fee_audit_of_the_project(spark, small_dir, tmp_path):
     assert spark_bag(found) == sql_bag(con, sql.FEE_AUDIT_SQL, found.columns)
 
 
+def test_fee_audit_leaves_notes_behind_and_keeps_lines_that_differ_in_them(spark):
+    schema = ("batch_id long, shipment_id long, line_no int, depot_code string, carrier string, service_level string, currency string, "
+              "weight_kg double, fee decimal(12,2), updated_at timestamp_ntz, note string")
+    line = (1, 1, 1, "D", "C", None, "EUR", 1.0, None, dt.datetime(2024, 1, 1))
+    lines = spark.createDataFrame([(*line, "a"), (*line, "b"), (*line, "b")], schema)
+    rates = spark.createDataFrame([], "depot_code string, carrier string, service_level string, currency string, weight_from_kg double, "
+                                  "weight_to_kg double, valid_from date, price decimal(12,2)")
+    found = fees.fee_audit(lines, rates.union(spark.createDataFrame([("D", "C", "s", "EUR", 0.0, None, line[-1].date(), None)], rates.schema)))
+    assert found.count() == 2
+    joined = found._jdf.queryExecution().analyzed().toString().split("Join LeftOuter")
+    assert len(joined) == 2 and "note" not in joined[0]
+
+
 @pytest.mark.parametrize("job, reference", [
     (member_reports.members_per_tier_daily, sql.MEMBERS_PER_TIER_DAILY_SQL),
     (member_reports.snapshot_members_late_rows, sql.MEMBER_LATE_ROWS_SQL),
