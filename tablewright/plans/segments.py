@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,6 +70,21 @@ def successions(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
     return steps.withColumn(UNTIL, F.lead(SINCE).over(Window.partitionBy(*keys).orderBy(SINCE)))
 
 
+def with_successor(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Add to each row the next batch that holds its key, as ``UNTIL``; a key with a NULL part has none.
+
+    Newest batches come first: where a batch begins, the row before is of the one that replaces it.
+    """
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    # Rows without a key are spread by their content, so that they do not meet in one task.
+    content = [f.name for f in rows.schema if not re.search("map<|variant", f.dataType.simpleString())]
+    order = Window.partitionBy(*keys, "__spread").orderBy(F.col(SINCE).desc())
+    before = F.col("__before")
+    placed = rows.withColumns(keys).withColumn("__spread", F.when(~known, F.xxhash64(*content))).withColumn("__before", F.lag(SINCE).over(order))
+    until = F.last(F.when(before > F.col(SINCE), before), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn(UNTIL, F.when(known, until)).select(*rows.columns, UNTIL)
+
+
 class SegmentedTable:
     """A stored table fed by numbered batches, each of which takes effect once and as a whole."""
 
@@ -206,18 +222,15 @@ class SegmentedTable:
     def upsert_batches(self, source: DataFrame, batch_col: str, batches: list[int], unique_key: KeySpec | None = None,
                        before_commit: Callable[[int], None] | None = None, after_batch: Callable[[int], None] | None = None) -> None:
         """Upsert the ascending ``batches``, or append them without a key: one job writes them all, then each
-        takes effect by a statement of its own. With a key, ``source`` is read several times."""
+        takes effect by a statement of its own. With a key, ``source`` is read several times if the table has rows."""
         rows = self._begin(source.filter(F.col(batch_col).isin(batches)), batches[0]).withColumn(SINCE, F.col(batch_col))
         keys = {f"__key{i}": k for i, k in enumerate(key_columns(unique_key))}
         if not keys:
             self.write_batches(rows.withColumn(UNTIL, F.lit(None).cast("long")), batches, set(), None, before_commit, after_batch)
             return
-        known = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys.values()])
-        steps = successions(rows, keys)
-        new = rows.filter(known).withColumns(keys).join(steps, [*keys, SINCE]).select(*rows.columns, UNTIL)
-        new = new.unionByName(rows.filter(~known).withColumn(UNTIL, F.lit(None).cast(rows.schema[SINCE].dataType)))
+        new = with_successor(rows, keys)
         touched = self.holding(rows, unique_key)
-        ends = steps.groupBy(*keys).agg(F.min(SINCE).alias(UNTIL)) if touched else None
+        ends = rows.withColumns(keys).groupBy(*keys).agg(F.min(SINCE).alias(UNTIL)) if touched else None
         self.write_batches(new, batches, touched, lambda old: old.withColumns(keys).join(ends, list(keys), "left").drop(*keys), before_commit, after_batch)
 
     def write_batches(self, rows: DataFrame, batches: list[int], touched: set[str], replace: Callable[[DataFrame], DataFrame] | None = None,
@@ -327,10 +340,14 @@ def withdraw_batch(table: SegmentedTable, source: DataFrame, batch_col: str, uni
     keys = {f"__key{i}": k for i, k in enumerate(key_columns(unique_key))}
     keyed = source.withColumns(keys)
     counts = ~F.col(batch_col).isin([batch, *table.withdrawn()]) & (F.col(batch_col) <= table.applied())
-    others = keyed.filter(counts).join(keyed.filter(F.col(batch_col) == batch).select(*keys).distinct(), list(keys), "left_semi")
-    latest = others.groupBy(*keys).agg(F.max(batch_col).alias(batch_col)).filter(F.col(batch_col) < batch)
-    restored = others.join(latest, [*keys, batch_col], "left_semi").select(*source.columns)
-    table.withdraw(batch, restored, batch_col, before_commit)
+    own = keyed.filter(F.col(batch_col) == batch).select(*keys).dropna().distinct()
+    # Once its keys are stored, Spark knows that a batch is small, and no longer shuffles the source to meet it.
+    with stored_once(table.wh, table.name, own) as own:
+        latest = (keyed.filter(counts).select(*keys, batch_col).join(own, list(keys), "left_semi")
+                  .groupBy(*keys).agg(F.max(batch_col).alias(batch_col)).filter(F.col(batch_col) < batch))
+        with stored_once(table.wh, table.name, latest) as latest:
+            restored = keyed.join(latest, [*keys, batch_col], "left_semi").select(*source.columns)
+            table.withdraw(batch, restored, batch_col, before_commit)
 
 
 def load_batches(table: SegmentedTable, source: DataFrame, batch_col: str, unique_key: KeySpec | None = None,
@@ -348,9 +365,7 @@ def load_batches(table: SegmentedTable, source: DataFrame, batch_col: str, uniqu
     rows = source.filter(F.col(batch_col) >= waiting[0])
     if select is not None:
         rows = select(rows)
-    if not key_columns(unique_key):
-        table.upsert_batches(rows, batch_col, waiting, None, before_commit, after_batch)
-        return table.read()
-    with stored_once(table.wh, table.name, rows) as rows:
+    # Only to find what they replace in the table are the rows read more than once.
+    with stored_once(table.wh, table.name, rows) if key_columns(unique_key) and done is not None else nullcontext(rows) as rows:
         table.upsert_batches(rows, batch_col, waiting, unique_key, before_commit, after_batch)
     return table.read()

@@ -113,6 +113,14 @@ def test_a_load_reads_its_source_once_for_all_batches(spark, wh, key, wanted):
     assert not any("waiting" in p for p in wh._made)
 
 
+def test_the_first_load_stores_its_rows_once(spark, wh, monkeypatch):
+    copies, stage = [], wh.stage
+    monkeypatch.setattr(wh, "stage", lambda name, *args, **options: (copies.append(name), stage(name, *args, **options))[1])
+    no_key = [(b, None, "x") for b in (1, 2, 2)]
+    found = load_batches(SegmentedTable(wh, "t"), source(spark).unionByName(spark.createDataFrame(no_key, source(spark).schema)), "batch", "k")
+    assert rows(found) == sorted(LAST + no_key, key=repr) and not copies
+
+
 def state_after(rows_in, batch):
     """The table by its definition: each batch deletes the rows with its keys, then adds its own."""
     held = []
